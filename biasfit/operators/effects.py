@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biasfit.functions.grid import Grid
+from biasfit.functions.sqltext import double_sql
 from biasfit.workspace import broadcast_if_small, materialize
 
 STAGES = ("item", "user", "genres", "week")
@@ -40,13 +41,14 @@ KEY_OF = {"item": "item_id", "user": "user_id", "genres": "genres", "week": "wee
 EFFECT_COLUMN = {"item": "bi", "user": "bu", "genres": "bg", "week": "bw"}
 
 
-def _slots(prefix: str, size: int) -> list[str]:
-    return [f"{prefix}{k}" for k in range(size)]
+def item_effect_sql(mu: float, lam: float, sum_r: str = "sum_r", n: str = "n") -> str:
+    """``bi(λ)`` as SQL text: ``(Σr − n·mu) / (n + λ)``."""
+    return f"(({sum_r} - {n} * {double_sql(mu)}) / ({n} + {double_sql(lam)}))"
 
 
-def item_effect_slot(stats: DataFrame | None, mu: float, lam: float) -> Column:
-    """``bi(λ)`` from a film's ``sum_r`` and ``n``: ``(Σr − n·mu) / (n + λ)``."""
-    return (F.col("sum_r") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(lam))
+def item_effect_slot(mu: float, lam: float) -> Column:
+    """``bi(λ)`` from a film's ``sum_r`` and ``n``."""
+    return F.expr(item_effect_sql(mu, lam))
 
 
 @dataclass
@@ -69,10 +71,10 @@ class SweepFit:
     genre_user: str
 
     def bi(self, k: int) -> Column:
-        return item_effect_slot(None, self.mu, self.grid.lambdas[k])
+        return item_effect_slot(self.mu, self.grid.lambdas[k])
 
     def bi_array(self) -> Column:
-        return F.array(*[self.bi(k) for k in range(len(self.grid))])
+        return F.expr("array(" + ", ".join(item_effect_sql(self.mu, lam) for lam in self.grid.lambdas) + ")")
 
     def item_table(self) -> DataFrame:
         """``item_id, n, bi`` with ``bi`` as an array over the grid."""
@@ -84,13 +86,17 @@ class SweepFit:
         return {"user": self.users, "genres": self.genres, "week": self.weeks}[stage]
 
 
-def _sum_slots(values: list[Column], prefix: str) -> list[Column]:
-    return [F.sum(v).alias(f"{prefix}{k}") for k, v in enumerate(values)]
+def _sums(terms: list[str], prefix: str) -> list[Column]:
+    """``sum(term_k) AS <prefix>k`` for every slot."""
+    return [F.expr(f"sum({t}) AS {prefix}{k}") for k, t in enumerate(terms)]
 
 
-def _shrunk(total: Column, n: Column, lambdas: tuple[float, ...], prefix: str) -> Column:
-    """``array((total − Σ earlier_k) / (n + λ_k))`` from summed slot columns."""
-    return F.array(*[(total - F.col(f"{prefix}{k}")) / (n + F.lit(lam)) for k, lam in enumerate(lambdas)])
+def _shrink(lams: tuple[float, ...], mu: float, earlier: list[str], alias: str) -> Column:
+    """``array((_sr − _n·mu − earlier_k) / (_n + λ_k))`` as one SQL expression."""
+    parts = [
+        f"((_sr - _n * {double_sql(mu)} - ({e})) / (_n + {double_sql(lam)}))" for e, lam in zip(earlier, lams)
+    ]
+    return F.expr("array(" + ", ".join(parts) + f") AS {alias}")
 
 
 def fit_sweep(
@@ -114,7 +120,6 @@ def fit_sweep(
     head = train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("rows")).first()
     mu = float(head["mu"]) if head["mu"] is not None else float("nan")
     rows = int(head["rows"])
-    mu_lit = F.lit(mu)
 
     items = materialize(
         train.groupBy("item_id").agg(F.sum("rating").alias("sum_r"), F.count(F.lit(1)).alias("n")), "items"
@@ -123,21 +128,18 @@ def fit_sweep(
     if stages < 2:
         return fit
     items_b = broadcast_if_small(items)
-    bi = [fit.bi(k) for k in range(size)]
+    bi = [item_effect_sql(mu, lam) for lam in lams]
+    base = [F.sum("rating").alias("_sr"), F.count(F.lit(1)).alias("_n")]
 
     # User stage: Σ bi(λ) over each user's rows.
     by_user = (
         train.select("user_id", "item_id", "rating")
         .join(items_b, "item_id")
         .groupBy("user_id")
-        .agg(F.sum("rating").alias("_sr"), F.count(F.lit(1)).alias("_n"), *_sum_slots(bi, "_t"))
+        .agg(*base, *_sums(bi, "_t"))
     )
     fit.users = materialize(
-        by_user.select(
-            "user_id",
-            F.col("_n").alias("n"),
-            _shrunk(F.col("_sr") - F.col("_n") * mu_lit, F.col("_n"), lams, "_t").alias("bu"),
-        ),
+        by_user.select("user_id", F.col("_n").alias("n"), _shrink(lams, mu, [f"_t{k}" for k in range(size)], "bu")),
         "users",
     )
     if stages < 3:
@@ -149,33 +151,21 @@ def fit_sweep(
         train.select("genres", "item_id", "rating")
         .join(items_b, "item_id")
         .groupBy("genres")
-        .agg(F.sum("rating").alias("_sr"), F.count(F.lit(1)).alias("_n"), *_sum_slots(bi, "_t"))
+        .agg(*base, *_sums(bi, "_t"))
     )
     genre_users = train.groupBy("genres", "user_id").agg(F.count(F.lit(1)).alias("_c")).join(fit.users, "user_id")
     if genre_user == "unshrunk":
-        user_terms = [F.col("_c") * F.col("bu")[zero]] * size
-        user_part = genre_users.groupBy("genres").agg(F.sum(user_terms[0]).alias("_u0"))
-        user_slot = [F.col("_u0")] * size
+        user_part = genre_users.groupBy("genres").agg(F.expr(f"sum(_c * bu[{zero}]) AS _u0"))
+        user_slot = ["coalesce(_u0, 0D)"] * size
     else:
-        user_terms = [F.col("_c") * F.col("bu")[k] for k in range(size)]
-        user_part = genre_users.groupBy("genres").agg(*_sum_slots(user_terms, "_u"))
-        user_slot = [F.col(f"_u{k}") for k in range(size)]
+        user_part = genre_users.groupBy("genres").agg(*_sums([f"_c * bu[{k}]" for k in range(size)], "_u"))
+        user_slot = [f"coalesce(_u{k}, 0D)" for k in range(size)]
     joined = by_genre.join(user_part, by_genre["genres"].eqNullSafe(user_part["genres"]), "left").drop(
         user_part["genres"]
     )
+    earlier = [f"_t{k} + {u}" for k, u in enumerate(user_slot)]
     fit.genres = materialize(
-        joined.select(
-            "genres",
-            F.col("_n").alias("n"),
-            F.array(
-                *[
-                    (F.col("_sr") - F.col("_n") * mu_lit - F.col(f"_t{k}") - F.coalesce(user_slot[k], F.lit(0.0)))
-                    / (F.col("_n") + F.lit(lam))
-                    for k, lam in enumerate(lams)
-                ]
-            ).alias("bg"),
-        ),
-        "genres",
+        joined.select("genres", F.col("_n").alias("n"), _shrink(lams, mu, earlier, "bg")), "genres"
     )
     if stages < 4:
         return fit
@@ -185,38 +175,17 @@ def fit_sweep(
     genres_b = broadcast_if_small(fit.genres.select(F.col("genres").alias("_g"), "bg"))
     facts = train.select("week", "genres", "item_id", "rating").join(items_b, "item_id")
     facts = facts.join(genres_b, facts["genres"].eqNullSafe(genres_b["_g"]))
-    by_week = facts.groupBy("week").agg(
-        F.sum("rating").alias("_sr"),
-        F.count(F.lit(1)).alias("_n"),
-        *_sum_slots([bi[k] + F.col("bg")[k] for k in range(size)], "_t"),
-    )
+    by_week = facts.groupBy("week").agg(*base, *_sums([f"{bi[k]} + bg[{k}]" for k in range(size)], "_t"))
     week_users = (
         train.groupBy("week", "user_id")
         .agg(F.count(F.lit(1)).alias("_c"))
         .join(fit.users, "user_id")
         .groupBy("week")
-        .agg(*_sum_slots([F.col("_c") * F.col("bu")[k] for k in range(size)], "_u"))
+        .agg(*_sums([f"_c * bu[{k}]" for k in range(size)], "_u"))
     )
     joined = by_week.join(week_users, "week", "left")
-    fit.weeks = materialize(
-        joined.select(
-            "week",
-            F.col("_n").alias("n"),
-            F.array(
-                *[
-                    (
-                        F.col("_sr")
-                        - F.col("_n") * mu_lit
-                        - F.col(f"_t{k}")
-                        - F.coalesce(F.col(f"_u{k}"), F.lit(0.0))
-                    )
-                    / (F.col("_n") + F.lit(lam))
-                    for k, lam in enumerate(lams)
-                ]
-            ).alias("bw"),
-        ),
-        "weeks",
-    )
+    earlier = [f"_t{k} + coalesce(_u{k}, 0D)" for k in range(size)]
+    fit.weeks = materialize(joined.select("week", F.col("_n").alias("n"), _shrink(lams, mu, earlier, "bw")), "weeks")
     return fit
 
 

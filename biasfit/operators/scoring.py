@@ -7,8 +7,8 @@ when any row is unscored, so a missing effect is never silently skipped. The
 option ``unseen_week="zero"`` lets a week without training rows add 0.
 
 One pass over the evaluation rows yields the error of every model prefix
-(film; + user; + genres; + week) at every grid slot: a single global
-aggregate of ``4 × grid`` sums, combined per task before one tiny final merge.
+(film; + user; + genres; + week) at every grid slot, aggregated per slot
+inside each task before a shuffle of ``tasks × slots`` rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biasfit.functions.sqltext import double_sql
 from biasfit.operators.effects import STAGES, SweepFit
 from biasfit.workspace import broadcast_if_small
 
@@ -45,27 +46,30 @@ def attach_effects(frame: DataFrame, fit: SweepFit, stages: int = 4) -> DataFram
     return out
 
 
-def _bi(fit: SweepFit, k: int) -> Column:
-    lam = fit.grid.lambdas[k]
-    return (F.col("_sum_r") - F.col("_n_i") * F.lit(fit.mu)) / (F.col("_n_i") + F.lit(lam))
-
-
-def _effect(fit: SweepFit, stage: str, k: int, unseen_week: str) -> Column:
+def _effect_sql(fit: SweepFit, stage: str, k: str, unseen_week: str) -> str:
+    """One effect at slot ``k`` (SQL text for an int column or literal)."""
     if stage == "item":
-        return _bi(fit, k)
+        return f"((_sum_r - _n_i * {double_sql(fit.mu)}) / (_n_i + _lam))"
     col = {"user": "_bu", "genres": "_bg", "week": "_bw"}[stage]
-    value = F.col(col)[k]
+    value = f"{col}[{k}]"
     if stage == "week" and unseen_week == "zero":
-        return F.coalesce(value, F.lit(0.0))
+        return f"coalesce({value}, 0D)"
     return value
 
 
+def prediction_sql(fit: SweepFit, stages: int, k: str = "_k", unseen_week: str = "null") -> str:
+    """``mu`` plus the first ``stages`` effects at slot ``k``; null if one is missing.
+
+    Expects ``_lam`` (the slot's λ) and the columns of :func:`attach_effects`.
+    """
+    terms = [double_sql(fit.mu)] + [_effect_sql(fit, s, k, unseen_week) for s in STAGES[:stages]]
+    return "(" + " + ".join(terms) + ")"
+
+
 def prediction(fit: SweepFit, k: int, stages: int, unseen_week: str = "null") -> Column:
-    """``mu`` plus the first ``stages`` effects at slot ``k``; null if one is missing."""
-    pred = F.lit(fit.mu)
-    for stage in STAGES[:stages]:
-        pred = pred + _effect(fit, stage, k, unseen_week)
-    return pred
+    """The prediction at grid slot ``k`` as a column over attached rows."""
+    lam = double_sql(fit.grid.lambdas[k])
+    return F.expr(prediction_sql(fit, stages, str(k), unseen_week).replace("_lam", lam))
 
 
 def grid_errors(
@@ -80,36 +84,38 @@ def grid_errors(
 
     Returns ``stages, k, lambda, rmse, scored, unscored``; ``stages`` is the
     number of effects in the model (1 = film only … 4 = all four).
+
+    Each evaluation row is paired with every slot index inside its task
+    (``posexplode`` of the λ list) and the squared errors are summed per slot:
+    a hash aggregate with one group per slot, so the expression size does not
+    grow with the grid and the only shuffle carries ``tasks × slots`` rows.
     """
     size = slots if slots is not None else len(fit.grid)
-    top = max(models)
-    attached = attach_effects(frame, fit, top)
+    lam_list = "array(" + ", ".join(double_sql(v) for v in fit.grid.lambdas[:size]) + ")"
+    attached = attach_effects(frame, fit, max(models))
+    paired = attached.select("*", F.expr(f"posexplode({lam_list}) AS (_k, _lam)"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for m in models:
-        scored = prediction(fit, 0, m, unseen_week).isNotNull()
-        aggs.append(F.count(F.when(~scored, 1)).alias(f"_unscored{m}"))
-        for k in range(size):
-            err = prediction(fit, k, m, unseen_week) - F.col(label)
-            aggs.append(F.sum(err * err).alias(f"_sse{m}_{k}"))
-    totals = attached.agg(*aggs)
-    entries = []
+        pred = prediction_sql(fit, m, "_k", unseen_week)
+        aggs.append(F.expr(f"count(CASE WHEN {pred} IS NULL THEN 1 END) AS _unscored{m}"))
+        aggs.append(F.expr(f"sum(({pred} - {label}) * ({pred} - {label})) AS _sse{m}"))
+    totals = paired.groupBy("_k", "_lam").agg(*aggs)
+    parts = []
     for m in models:
-        for k in range(size):
-            rmse = F.when(
-                (F.col(f"_unscored{m}") == 0) & (F.col("_rows") > 0),
-                F.sqrt(F.col(f"_sse{m}_{k}") / F.col("_rows")),
+        parts.append(
+            totals.select(
+                F.lit(m).alias("stages"),
+                F.col("_k").cast("int").alias("k"),
+                F.col("_lam").alias("lambda"),
+                F.expr(f"CASE WHEN _unscored{m} = 0 AND _rows > 0 THEN sqrt(_sse{m} / _rows) END").alias("rmse"),
+                (F.col("_rows") - F.col(f"_unscored{m}")).alias("scored"),
+                F.col(f"_unscored{m}").alias("unscored"),
             )
-            entries.append(
-                F.struct(
-                    F.lit(m).alias("stages"),
-                    F.lit(k).alias("k"),
-                    F.lit(fit.grid.lambdas[k]).alias("lambda"),
-                    rmse.cast("double").alias("rmse"),
-                    (F.col("_rows") - F.col(f"_unscored{m}")).alias("scored"),
-                    F.col(f"_unscored{m}").alias("unscored"),
-                )
-            )
-    return totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def mean_error(frame: DataFrame, mu: float, label: str = "rating") -> DataFrame:
