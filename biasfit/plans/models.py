@@ -226,9 +226,12 @@ def inner_tuned(prepared: Prepared, grid: Grid = DEFAULT_GRID) -> DataFrame:
     _, inner_errors = all_curves(inner, grid)
     chosen = best_slot(inner_errors, ["stages"]).select("stages", "k", F.col("rmse").alias("inner_rmse"))
     _, outer_errors = all_curves(prepared, grid)
-    joined = chosen.join(outer_errors, ["stages", "k"], "left")
+    at_chosen = chosen.join(outer_errors.select("stages", "k", "lambda", "rmse"), ["stages", "k"], "left")
+    # Whether a row is scored does not depend on λ, so unscored is known even
+    # when the inner split chose no λ.
+    unscored = outer_errors.where(F.col("k") == 0).select("stages", "unscored")
     names = F.create_map(*[x for m, n in TUNED.items() for x in (F.lit(m), F.lit(n))])
-    return chosen.select("stages").join(joined, "stages", "left").select(
+    return at_chosen.join(unscored, "stages", "left").select(
         F.element_at(names, F.col("stages")).alias("model"),
         F.col("lambda"),
         F.col("inner_rmse"),

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,10 @@ MEMBER_LINE_SCHEMA = T.StructType(
 
 _LINE_END = re.compile(r"\r\n|\n|\r")
 
+# The reader runs in Python workers; shipping this module with the task means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def split_lines(text: str) -> list[str]:
     """Lines split on LF, CRLF or CR; a final line end starts no extra line."""
