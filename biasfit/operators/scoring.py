@@ -129,16 +129,18 @@ def mean_error(frame: DataFrame, mu: float, label: str = "rating") -> DataFrame:
 
 
 def best_slot(curve: DataFrame, group: list[str]) -> DataFrame:
-    """Per group: the lowest non-null RMSE and the smallest ``k`` reaching it
-    (exact equality). Groups whose RMSEs are all null give null ``k``,
-    ``lambda`` and ``rmse``."""
-    ranked = curve.groupBy(*group).agg(
-        F.min_by(F.struct("k", "lambda", "rmse"), F.when(F.col("rmse").isNotNull(), F.struct("rmse", "k"))).alias("b"),
-        F.first("scored").alias("scored"),
-        F.first("unscored").alias("unscored"),
-    ) if "scored" in curve.columns else curve.groupBy(*group).agg(
-        F.min_by(F.struct("k", "lambda", "rmse"), F.when(F.col("rmse").isNotNull(), F.struct("rmse", "k"))).alias("b"),
-    )
+    """Per group: the lowest non-null RMSE and the smallest λ reaching it
+    (exact equality; then the smallest ``k``). Groups whose RMSEs are all null
+    give null ``k``, ``lambda`` and ``rmse``."""
+    pick = F.min_by(
+        F.struct("k", "lambda", "rmse"), F.when(F.col("rmse").isNotNull(), F.struct("rmse", "lambda", "k"))
+    ).alias("b")
+    if "scored" in curve.columns:
+        ranked = curve.groupBy(*group).agg(
+            pick, F.first("scored").alias("scored"), F.first("unscored").alias("unscored")
+        )
+    else:
+        ranked = curve.groupBy(*group).agg(pick)
     cols = [*group, F.col("b.k").cast("int").alias("k"), F.col("b.lambda").alias("lambda"), F.col("b.rmse").alias("rmse")]
     if "scored" in curve.columns:
         cols += ["scored", "unscored"]
