@@ -98,3 +98,74 @@ def ingest_archives(spark: SparkSession, folder: str, output: str | None = None)
         zips.unreadable(scanned).write.mode("overwrite").parquet(os.path.join(output, "unreadable"))
         return spark.read.parquet(os.path.join(output, "ratings"))
     return result
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states the same results independently; tests compare the queries with it.
+
+# Received lines split on '::', fields trimmed of spaces and tabs, first problem named.
+TYPED_RECEIVED_LINES_SQL = r"""
+WITH clean AS (
+    SELECT file_name, line_no, arrived_at, line, regexp_replace(line, '\r$', '') AS l FROM rating_drops
+), fields AS (
+    SELECT *, string_split(l, '::') AS parts FROM clean
+), trimmed AS (
+    SELECT file_name, line_no, arrived_at, line, l, len(parts) AS nf,
+           regexp_replace(parts[1], '^[ \t]+|[ \t]+$', '', 'g') AS f1,
+           regexp_replace(parts[2], '^[ \t]+|[ \t]+$', '', 'g') AS f2,
+           regexp_replace(parts[3], '^[ \t]+|[ \t]+$', '', 'g') AS f3,
+           regexp_replace(parts[4], '^[ \t]+|[ \t]+$', '', 'g') AS f4
+    FROM fields
+), typed AS (
+    SELECT *,
+           CASE WHEN regexp_matches(f1, '^[0-9]+$') THEN TRY_CAST(f1 AS BIGINT) END AS u,
+           CASE WHEN regexp_matches(f2, '^[0-9]+$') THEN TRY_CAST(f2 AS BIGINT) END AS i,
+           CASE WHEN regexp_matches(f3, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN TRY_CAST(f3 AS DOUBLE) END AS r,
+           CASE WHEN regexp_matches(f4, '^-?[0-9]+$') THEN TRY_CAST(f4 AS BIGINT) END AS t
+    FROM trimmed
+), judged AS (
+    SELECT *,
+           CASE WHEN regexp_replace(l, '^[ \t]+|[ \t]+$', '', 'g') = '' THEN 'empty'
+                WHEN nf <> 4 THEN 'field_count'
+                WHEN u IS NULL OR i IS NULL OR u = 0 OR i = 0 THEN 'bad_id'
+                WHEN r IS NULL OR r < 0 OR r > 5 THEN 'bad_rating'
+                WHEN t IS NULL THEN 'bad_ts' END AS problem
+    FROM typed
+)
+SELECT file_name, line_no, arrived_at,
+       CASE WHEN problem IS NULL THEN u END AS user_id,
+       CASE WHEN problem IS NULL THEN i END AS item_id,
+       CASE WHEN problem IS NULL THEN r END AS rating,
+       CASE WHEN problem IS NULL THEN t END AS ts,
+       problem, line
+FROM judged
+"""
+
+INVALID_RECEIVED_LINES_SQL = f"""
+SELECT file_name, line_no, arrived_at, line, problem FROM ({TYPED_RECEIVED_LINES_SQL}) WHERE problem IS NOT NULL
+"""
+
+# History rows with a rating and each valid received line once compete per
+# (user_id, item_id); the order of the window states the tie rules.
+MERGED_RATINGS_SQL = f"""
+WITH received AS (
+    SELECT file_name, line_no, min(arrived_at) AS arrived_at,
+           arg_min(user_id, arrived_at) AS user_id, arg_min(item_id, arrived_at) AS item_id,
+           arg_min(rating, arrived_at) AS rating, arg_min(ts, arrived_at) AS ts
+    FROM ({TYPED_RECEIVED_LINES_SQL}) WHERE problem IS NULL GROUP BY file_name, line_no
+), candidates AS (
+    SELECT user_id, item_id, rating, ts, 0 AS from_drop, NULL::TIMESTAMP AS arrived_at,
+           NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no
+    FROM ratings WHERE rating IS NOT NULL
+    UNION ALL
+    SELECT user_id, item_id, rating, ts, 1, arrived_at, file_name, line_no FROM received
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY user_id, item_id
+        ORDER BY ts DESC, from_drop DESC, arrived_at DESC NULLS LAST, file_name DESC NULLS LAST,
+                 line_no DESC NULLS LAST, rating DESC) AS pick
+    FROM candidates
+)
+SELECT user_id, item_id, rating, ts, CASE WHEN from_drop = 1 THEN 'drop' ELSE 'history' END AS source
+FROM ranked WHERE pick = 1
+"""

@@ -139,3 +139,65 @@ def unseen_holdout_weeks(spark: SparkSession, folder: str) -> DataFrame:
     prepared = prepare(spark, folder)
     return unseen_weeks(prepared.train, prepared.holdout)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states the same results independently; tests compare the queries with it.
+
+# Catalog lines cut at the first two '::' after dropping one trailing CR.
+PARSED_CATALOG_LINES_SQL = r"""
+WITH clean AS (
+    SELECT line_no, regexp_replace(line, '\r$', '') AS l FROM movie_lines
+), cut AS (
+    SELECT line_no, l,
+           CASE WHEN instr(l, '::') = 0 THEN l ELSE substr(l, 1, instr(l, '::') - 1) END AS f1,
+           CASE WHEN instr(l, '::') = 0 THEN NULL ELSE substr(l, instr(l, '::') + 2) END AS rest
+    FROM clean
+)
+SELECT line_no,
+       CASE WHEN regexp_matches(trim(f1), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f1) AS BIGINT) END AS item_id,
+       coalesce(CASE WHEN instr(rest, '::') = 0 THEN rest ELSE substr(rest, 1, instr(rest, '::') - 1) END, '') AS title,
+       coalesce(CASE WHEN instr(rest, '::') = 0 THEN NULL ELSE substr(rest, instr(rest, '::') + 2) END, '') AS genres,
+       l,
+       rest IS NULL OR instr(rest, '::') = 0 AS short_line
+FROM cut
+"""
+
+CATALOG_PROBLEM_LINES_SQL = f"""
+SELECT p.line_no, m.line,
+       CASE WHEN p.l = '' THEN 'empty'
+            WHEN p.item_id IS NULL THEN 'bad_id'
+            WHEN p.short_line THEN 'missing_genres'
+            WHEN instr(p.genres, '::') > 0 THEN 'extra_field' END AS problem
+FROM ({PARSED_CATALOG_LINES_SQL}) p JOIN movie_lines m ON m.line_no = p.line_no
+WHERE p.l = '' OR p.item_id IS NULL OR p.short_line OR instr(p.genres, '::') > 0
+"""
+
+LATEST_CATALOG_ENTRIES_SQL = f"""
+SELECT item_id, arg_max(title, line_no) AS title, arg_max(genres, line_no) AS genres, max(line_no) AS line_no
+FROM ({PARSED_CATALOG_LINES_SQL}) WHERE item_id IS NOT NULL GROUP BY item_id
+"""
+
+ENRICHED_RATINGS_SQL = f"""
+SELECT r.user_id, r.item_id, r.rating, r.ts, c.title, c.genres
+FROM ratings r LEFT JOIN ({LATEST_CATALOG_ENTRIES_SQL}) c ON r.item_id = c.item_id
+"""
+
+DISTINCT_RATINGS_SQL = "SELECT DISTINCT user_id, item_id, rating, ts FROM ratings"
+
+RATING_CHECK_COUNTS_SQL = f"""
+SELECT 'null_rating' AS "check", count(*) FILTER (WHERE rating IS NULL) AS rows FROM ratings
+UNION ALL SELECT 'rating_out_of_range', count(*) FILTER (WHERE rating < 0 OR rating > 5) FROM ratings
+UNION ALL SELECT 'bad_ts', count(*) FILTER (WHERE ts <= 0) FROM ratings
+UNION ALL SELECT 'repeated_row', count(*) - (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id, rating, ts FROM ratings)) FROM ratings
+UNION ALL SELECT 'repeated_pair', count(*) - (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id FROM ratings)) FROM ratings
+UNION ALL SELECT 'unknown_item', count(*) FROM ratings
+    WHERE item_id NOT IN (SELECT item_id FROM ({LATEST_CATALOG_ENTRIES_SQL}))
+"""
+
+# UTC day of epoch seconds, and its ISO (Monday) week.
+RATING_CALENDAR_SQL = """
+SELECT ts, d AS review_date, CAST(date_trunc('week', d) AS DATE) AS week
+FROM (SELECT ts, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) AS DATE) AS d
+      FROM (SELECT DISTINCT ts FROM ratings))
+"""
