@@ -15,6 +15,7 @@ from biasfit.functions.sqltext import double_sql
 from biasfit.operators.effects import SweepFit, effects_long, fit_sweep
 from biasfit.operators.scoring import attach_effects, best_slot, grid_errors, prediction
 from biasfit.plans.prepare import Prepared, prepare
+from biasfit.plans.summaries import PREPARED_SPLIT_SQL
 from biasfit.workspace import materialize
 
 KEY_TYPES = {"item_id": "bigint", "user_id": "bigint", "genres": "string", "week": "date"}
@@ -138,3 +139,34 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return attached.select(
         "user_id", "item_id", "rating", "ts", "week", *[v.alias(n) for v, n in zip(values, names)]
     )
+
+
+# Reference SQL (DuckDB): the plain (λ = 0) sequential effects written out
+# stage by stage over the prepared split. ``shrunk_items`` holds bi at λ = 3.
+PLAIN_EFFECTS_SQL = PREPARED_SPLIT_SQL + """
+, mu AS (
+    SELECT avg(rating) AS mu FROM train
+), items AS (
+    SELECT item_id, sum(rating - mu) / count(*) AS bi, sum(rating - mu) AS s, count(*) AS n FROM train, mu GROUP BY item_id
+), shrunk_items AS (
+    SELECT item_id, sum(rating - mu) / (count(*) + 3) AS bi, count(*) AS n FROM train, mu GROUP BY item_id
+), users AS (
+    SELECT t.user_id, sum(t.rating - mu - i.bi) / count(*) AS bu, count(*) AS n
+    FROM train t JOIN items i USING (item_id), mu GROUP BY t.user_id
+), genres AS (
+    SELECT t.genres, sum(t.rating - mu - i.bi - u.bu) / count(*) AS bg, count(*) AS n
+    FROM train t JOIN items i USING (item_id) JOIN users u USING (user_id), mu GROUP BY t.genres
+), weeks AS (
+    SELECT t.week, sum(t.rating - mu - i.bi - u.bu - g.bg) / count(*) AS bw, count(*) AS n
+    FROM train t JOIN items i USING (item_id) JOIN users u USING (user_id)
+         JOIN genres g ON g.genres IS NOT DISTINCT FROM t.genres, mu
+    GROUP BY t.week
+)
+"""
+
+ITEM_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT item_id, bi, n FROM items"
+SHRUNK_ITEM_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT item_id, bi, n FROM shrunk_items"
+ITEM_RESIDUAL_SUMS_SQL = PLAIN_EFFECTS_SQL + "SELECT item_id, s, n FROM items"
+USER_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT user_id, bu, n FROM users"
+GENRE_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT genres, bg, n FROM genres"
+WEEK_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT week, bw, n FROM weeks"

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from biasfit.functions.grid import DEFAULT_GRID, Grid
 from biasfit.operators.effects import SweepFit, fit_sweep
 from biasfit.operators.scoring import best_slot, grid_errors, mean_error
+from biasfit.plans.effects import PLAIN_EFFECTS_SQL
 from biasfit.plans.prepare import Prepared, inner_split, prepare
 from biasfit.workspace import materialize
 
@@ -243,3 +244,29 @@ def inner_tuned(prepared: Prepared, grid: Grid = DEFAULT_GRID) -> DataFrame:
 def model_comparison_inner_tuned(spark: SparkSession, folder: str) -> DataFrame:
     """Honest tuning: λ from an inner split of train, error on the holdout."""
     return inner_tuned(prepare(spark, folder))
+
+
+def _plain_model_sql(name: str, lam: str, stages: int, item_table: str = "items") -> str:
+    """Holdout error of a plain model in SQL: a row is scored when every
+    effect it needs has its key in train."""
+    joins = [f"LEFT JOIN {item_table} i ON i.item_id = h.item_id", "LEFT JOIN users u ON u.user_id = h.user_id",
+             "LEFT JOIN genres g ON g.genres IS NOT DISTINCT FROM h.genres", "LEFT JOIN weeks w ON w.week = h.week"]
+    terms = ["i.bi", "u.bu", "g.bg", "w.bw"][:stages]
+    pred = " + ".join(["mu"] + terms)
+    return PLAIN_EFFECTS_SQL + f"""
+, scored AS (SELECT h.rating, {pred} AS pred FROM holdout h {' '.join(joins[:stages])}, mu)
+SELECT '{name}' AS model, {lam} AS lambda,
+       CASE WHEN count(*) FILTER (WHERE pred IS NULL) = 0 AND count(*) > 0
+            THEN sqrt(avg((pred - rating) * (pred - rating))) END AS rmse,
+       count(pred) AS scored, count(*) FILTER (WHERE pred IS NULL) AS unscored
+FROM scored
+"""
+
+
+# Reference SQL (DuckDB) for the plain models.
+MEAN_MODEL_SQL = _plain_model_sql("model_mean", "CAST(NULL AS DOUBLE)", 0)
+ITEM_MODEL_SQL = _plain_model_sql("model_item", "0.0::DOUBLE", 1)
+FIXED_ITEM_MODEL_SQL = _plain_model_sql("model_item_fixed", "3.0::DOUBLE", 1, "shrunk_items")
+USER_MODEL_SQL = _plain_model_sql("model_user", "0.0::DOUBLE", 2)
+GENRE_MODEL_SQL = _plain_model_sql("model_genre", "0.0::DOUBLE", 3)
+WEEK_MODEL_SQL = _plain_model_sql("model_week", "0.0::DOUBLE", 4)

@@ -201,3 +201,67 @@ SELECT ts, d AS review_date, CAST(date_trunc('week', d) AS DATE) AS week
 FROM (SELECT ts, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) AS DATE) AS d
       FROM (SELECT DISTINCT ts FROM ratings))
 """
+
+# The prepared split written out directly: quartile breaks, strata closed on the
+# right, md5 order within a stratum, ceil(rows / 10) sampled, then rows whose
+# user or film is missing from the unsampled rows go back to train. Ends with
+# the CTEs ``flagged`` (before repair), ``repaired``, ``train`` and ``holdout``.
+PREPARED_SPLIT_SQL = f"""
+WITH rated AS (
+    SELECT * FROM ({ENRICHED_RATINGS_SQL}) WHERE rating IS NOT NULL
+), breaks AS (
+    SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS b FROM rated
+), keyed AS (
+    SELECT r.*,
+           CASE WHEN len(b) <= 2 OR r.rating <= b[2] THEN 1
+                WHEN len(b) = 3 OR r.rating <= b[3] THEN 2
+                WHEN len(b) = 4 OR r.rating <= b[4] THEN 3
+                ELSE 4 END AS stratum,
+           CAST(r.user_id AS VARCHAR) || '::' || CAST(r.item_id AS VARCHAR) || '::'
+               || CAST(r.rating AS VARCHAR) || '::' || CAST(r.ts AS VARCHAR) AS txt
+    FROM rated r, breaks
+), ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY md5('1|' || txt), txt) AS pos,
+              count(*) OVER (PARTITION BY stratum) AS cnt
+    FROM keyed
+), flagged AS (
+    SELECT user_id, item_id, rating, ts, title, genres, stratum, pos <= (cnt + 9) // 10 AS sampled FROM ordered
+), repaired AS (
+    SELECT f.*, f.sampled AND (
+               f.user_id NOT IN (SELECT user_id FROM flagged WHERE NOT sampled)
+               OR f.item_id NOT IN (SELECT item_id FROM flagged WHERE NOT sampled)) AS moved
+    FROM flagged f
+), sided AS (
+    SELECT user_id, item_id, rating, ts, title, genres,
+           CAST(date_trunc('week', CAST(DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) AS DATE)) AS DATE) AS week,
+           CASE WHEN sampled AND NOT moved THEN 'holdout' ELSE 'train' END AS side
+    FROM repaired
+), train AS (
+    SELECT * FROM sided WHERE side = 'train'
+), holdout AS (
+    SELECT * FROM sided WHERE side = 'holdout'
+)
+"""
+
+STRATA_SQL = PREPARED_SPLIT_SQL + """
+SELECT stratum, b[stratum] AS lower, b[least(stratum + 1, len(b))] AS upper, count(*) AS rows, (count(*) + 9) // 10 AS quota
+FROM flagged, breaks GROUP BY stratum, b
+"""
+
+STRATIFIED_SAMPLE_SQL = PREPARED_SPLIT_SQL + "SELECT user_id, item_id, rating, ts, title, genres, stratum, sampled FROM flagged"
+
+MOVED_ROWS_SQL = PREPARED_SPLIT_SQL + "SELECT user_id, item_id, rating, ts, title, genres FROM repaired WHERE moved"
+
+TRAIN_HOLDOUT_SQL = PREPARED_SPLIT_SQL + "SELECT user_id, item_id, rating, ts, title, genres, side FROM sided"
+
+TRAIN_MEAN_SQL = PREPARED_SPLIT_SQL + "SELECT avg(rating) AS mu, count(*) AS rows FROM train"
+
+TRAIN_ROWS_PER_ITEM_SQL = PREPARED_SPLIT_SQL + "SELECT item_id, title, count(*) AS n FROM train GROUP BY item_id, title"
+
+TRAIN_ROWS_PER_GENRES_SQL = PREPARED_SPLIT_SQL + "SELECT genres, count(*) AS n FROM train GROUP BY genres"
+
+TRAIN_ROWS_PER_WEEK_SQL = PREPARED_SPLIT_SQL + "SELECT week, count(*) AS n FROM train GROUP BY week"
+
+UNSEEN_HOLDOUT_WEEKS_SQL = PREPARED_SPLIT_SQL + """
+SELECT week, count(*) AS rows FROM holdout WHERE week NOT IN (SELECT week FROM train) GROUP BY week
+"""
