@@ -18,10 +18,12 @@ stage needs only per-film sums, from which ``bi(λ) = (Σr − n·mu) / (n + λ)
 follows for any λ; keeping ``Σr`` rather than ``Σ(r − mu)`` keeps exact ties
 between films exact.
 
-Stages that need a user effect per row do not join the facts with the user
-table. They pre-aggregate the facts to ``(genres, user)`` or ``(week, user)``
-counts first, which bounds a hot user to one row per genre or week, and join
-those with the user table. The film and genre tables are joined to facts
+Later stages never evaluate the grid per rating. The genre stage works on
+``(genres, film)`` counts (one row per film, since a film has one genre
+combination) and the week stage on ``(week, genres, film)`` counts. Terms that
+need the user effect come from ``(genres, user)`` or ``(week, user)`` counts
+joined with the user table, which bounds a hot user to one row per genre or
+week. The film and genre tables are joined to facts
 only when their row counts are proven small enough to broadcast.
 """
 
@@ -145,13 +147,16 @@ def fit_sweep(
     if stages < 3:
         return fit
 
-    # Genre stage: Σ bi(λ) from the facts with films broadcast, plus Σ bu over
-    # (genres, user) counts joined with the user table.
+    # Genre stage: Σ bi(λ) from (genres, film) counts, so the per-slot work is
+    # one row per film rather than per rating; plus Σ bu over (genres, user)
+    # counts joined with the user table.
+    pair_base = [F.sum("_r").alias("_sr"), F.sum("_c").alias("_n")]
     by_genre = (
-        train.select("genres", "item_id", "rating")
+        train.groupBy("genres", "item_id")
+        .agg(F.sum("rating").alias("_r"), F.count(F.lit(1)).alias("_c"))
         .join(items_b, "item_id")
         .groupBy("genres")
-        .agg(*base, *_sums(bi, "_t"))
+        .agg(*pair_base, *_sums([f"_c * {b}" for b in bi], "_t"))
     )
     genre_users = train.groupBy("genres", "user_id").agg(F.count(F.lit(1)).alias("_c")).join(fit.users, "user_id")
     if genre_user == "unshrunk":
@@ -170,12 +175,19 @@ def fit_sweep(
     if stages < 4:
         return fit
 
-    # Week stage: Σ (bi + bg) from the facts with films and genres broadcast,
-    # plus Σ bu(λ) over (week, user) counts joined with the user table.
+    # Week stage: Σ (bi + bg) from (week, genres, film) counts with films and
+    # genres broadcast, plus Σ bu(λ) over (week, user) counts joined with the
+    # user table.
     genres_b = broadcast_if_small(fit.genres.select(F.col("genres").alias("_g"), "bg"))
-    facts = train.select("week", "genres", "item_id", "rating").join(items_b, "item_id")
-    facts = facts.join(genres_b, facts["genres"].eqNullSafe(genres_b["_g"]))
-    by_week = facts.groupBy("week").agg(*base, *_sums([f"{bi[k]} + bg[{k}]" for k in range(size)], "_t"))
+    week_items = (
+        train.groupBy("week", "genres", "item_id")
+        .agg(F.sum("rating").alias("_r"), F.count(F.lit(1)).alias("_c"))
+        .join(items_b, "item_id")
+    )
+    week_items = week_items.join(genres_b, week_items["genres"].eqNullSafe(genres_b["_g"]))
+    by_week = week_items.groupBy("week").agg(
+        *pair_base, *_sums([f"_c * ({bi[k]} + bg[{k}])" for k in range(size)], "_t")
+    )
     week_users = (
         train.groupBy("week", "user_id")
         .agg(F.count(F.lit(1)).alias("_c"))

@@ -24,7 +24,7 @@ from biasfit.operators.split import (
 )
 from biasfit.sources.catalog import item_catalog, parse_movie_lines, read_movie_lines
 from biasfit.sources.ratings import ENRICHED_COLUMNS, enrich_ratings, read_ratings
-from biasfit.workspace import materialize, scratch_path, table_path
+from biasfit.workspace import materialize, scratch_path, spread, table_path
 
 SEED = 1
 HOLDOUT_FRACTION = 0.1
@@ -38,7 +38,7 @@ class Inputs:
 
 def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(
-        read_ratings(spark, table_path(folder, "ratings")),
+        spread(read_ratings(spark, table_path(folder, "ratings"))),
         read_movie_lines(spark, table_path(folder, "movie_lines")),
     )
 
@@ -78,7 +78,13 @@ def split_rows(
     rows: DataFrame, seed: int = SEED, p: float = HOLDOUT_FRACTION, text: Column | None = None
 ) -> tuple[DataFrame, list[Stratum]]:
     """Stratified sample flags for rated rows, written once: the input columns,
-    ``stratum`` and ``sampled``."""
+    ``stratum`` and ``sampled``.
+
+    The split reads its input several times (quantiles, stratum sizes, bucket
+    counts, the sample itself), so the input is written once first rather than
+    recomputed (scan, catalog join) for every pass.
+    """
+    rows = materialize(spread(rows), "rated")
     breaks = exact_quantiles(rows, "rating")
     strata = strata_table(rows, "rating", p, breaks)
     flagged = stratified_sample(rows, strata, breaks, seed=seed, text=text)

@@ -65,3 +65,17 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalances a scan that yields fewer partitions than the session's
+    parallelism, so that per-row work (parsing, hashing, per-slot sums) uses
+    every core.
+
+    Large inputs already split into many more partitions than there are cores,
+    and are returned unchanged, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
