@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A side of a join is broadcast only when it is proven to hold at most this many
-# rows; beyond that the join shuffles and AQE may still pick a broadcast from
-# the measured shuffle size.
+# rows and, estimated from its Parquet files, at most this many bytes in
+# memory; beyond either bound the join shuffles, and AQE may still pick a
+# broadcast from the measured shuffle size.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Decoded rows take several times their compressed Parquet size.
+PARQUET_EXPANSION = 5
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,12 +53,34 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks a materialised table for broadcast when its row count is within bound.
+def file_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` scans, from file system metadata; None
+    when ``df`` is not a plain file scan."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Marks a materialised table for broadcast when its row count and its
+    estimated in-memory size are both within bound.
 
     ``df`` should be a scan of a written table, so the count comes from Parquet
-    footers and costs no pass over the data.
+    footers and the size from file metadata; neither costs a pass over the data.
     """
+    size = file_bytes(df)
+    if size is None or size * PARQUET_EXPANSION > max_bytes:
+        return df
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
