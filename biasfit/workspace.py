@@ -4,9 +4,9 @@ Long chains (split → repair → four dependent effect stages → scoring) are
 by writing Parquet into the shared folder the cluster names in
 ``spark.checkpoint.dir``. Written tables survive lost executors, and later
 scans of them get column pruning and predicate pushdown, which an RDD
-checkpoint would not give. When the setting is absent (a bare local session),
-a fresh folder under the system temporary directory is used and recorded as
-the session's checkpoint directory.
+checkpoint would not give. When the setting is absent in a local session, a
+fresh folder under the system temporary directory is used and recorded as the
+session's checkpoint directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="biasfit-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
