@@ -35,16 +35,19 @@ def rank_within(df: DataFrame, value: str, descending: bool = False, rank_col: s
 def global_rank(df: DataFrame, key: Column, descending: bool = True, rank_col: str = "rank") -> DataFrame:
     """Adds ``rank_col`` = 1 + the number of rows whose ``key`` is strictly ahead.
 
-    ``key`` must be a non-null double expression. Work is spread over
-    ``RANK_BUCKETS`` tasks whatever the row count; a value shared by many
-    rows is one row after the first aggregate.
+    ``key`` is a double expression; rows where it is null are kept with a null
+    rank and do not count as ahead of others. Work is spread over
+    ``RANK_BUCKETS`` tasks whatever the row count; a value shared by many rows
+    is one row after the first aggregate.
     """
     keyed = df.withColumn("_key", key.cast("double"))
+    unranked = keyed.where(F.col("_key").isNull()).withColumn(rank_col, F.lit(None).cast("int")).drop("_key")
+    keyed = keyed.where(F.col("_key").isNotNull())
     sign = -1.0 if descending else 1.0
     values = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_c")).withColumn("_o", F.col("_key") * F.lit(sign))
     span = values.agg(F.min("_o").alias("lo"), F.max("_o").alias("hi")).first()
     if span is None or span["lo"] is None:
-        return keyed.withColumn(rank_col, F.lit(None).cast("int")).drop("_key")
+        return unranked
     lo, hi = float(span["lo"]), float(span["hi"])
     if hi > lo:
         bucket = F.least(
@@ -63,4 +66,4 @@ def global_rank(df: DataFrame, key: Column, descending: bool = True, rank_col: s
         .withColumn(rank_col, (F.lit(1) + F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0))).cast("int"))
         .select("_key", rank_col)
     )
-    return keyed.join(ranked, "_key").drop("_key")
+    return keyed.join(ranked, "_key").drop("_key").unionByName(unranked)
