@@ -119,13 +119,13 @@ def fit_sweep(
     lams = full.lambdas
     size = len(lams)
 
-    head = train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("rows")).first()
-    mu = float(head["mu"]) if head["mu"] is not None else float("nan")
-    rows = int(head["rows"])
-
     items = materialize(
         train.groupBy("item_id").agg(F.sum("rating").alias("sum_r"), F.count(F.lit(1)).alias("n")), "items"
     )
+    # The global mean follows from the per-film sums, with no extra pass over train.
+    head = items.agg(F.sum("sum_r").alias("total"), F.sum("n").alias("rows")).first()
+    rows = int(head["rows"] or 0)
+    mu = float(head["total"]) / rows if rows else float("nan")
     fit = SweepFit(full, mu, rows, items, None, None, None, zero, genre_user)
     if stages < 2:
         return fit
