@@ -147,9 +147,12 @@ PLAIN_EFFECTS_SQL = PREPARED_SPLIT_SQL + """
 , mu AS (
     SELECT avg(rating) AS mu FROM train
 ), items AS (
-    SELECT item_id, sum(rating - mu) / count(*) AS bi, sum(rating - mu) AS s, count(*) AS n FROM train, mu GROUP BY item_id
+    SELECT item_id, (sum(rating) - count(*) * any_value(mu)) / count(*) AS bi,
+           sum(rating) - count(*) * any_value(mu) AS s, count(*) AS n
+    FROM train, mu GROUP BY item_id
 ), shrunk_items AS (
-    SELECT item_id, sum(rating - mu) / (count(*) + 3) AS bi, count(*) AS n FROM train, mu GROUP BY item_id
+    SELECT item_id, (sum(rating) - count(*) * any_value(mu)) / (count(*) + 3) AS bi, count(*) AS n
+    FROM train, mu GROUP BY item_id
 ), users AS (
     SELECT t.user_id, sum(t.rating - mu - i.bi) / count(*) AS bu, count(*) AS n
     FROM train t JOIN items i USING (item_id), mu GROUP BY t.user_id

@@ -342,3 +342,24 @@ ITEM_TUNED_MODEL_SQL = _tuned_model_sql("model_item_tuned")
 USER_TUNED_MODEL_SQL = _tuned_model_sql("model_user_tuned")
 GENRE_TUNED_MODEL_SQL = _tuned_model_sql("model_genre_tuned")
 WEEK_TUNED_MODEL_SQL = _tuned_model_sql("model_week_tuned")
+
+
+# The results table: each model's own reference SQL, in the fixed order.
+MODEL_COMPARISON_SQL = "\nUNION ALL\n".join(
+    f"SELECT {step} AS step, model, \"lambda\", rmse, unscored FROM ({sql})"
+    for step, sql in enumerate(
+        [
+            MEAN_MODEL_SQL,
+            ITEM_MODEL_SQL,
+            FIXED_ITEM_MODEL_SQL,
+            ITEM_TUNED_MODEL_SQL,
+            USER_MODEL_SQL,
+            USER_TUNED_MODEL_SQL,
+            GENRE_MODEL_SQL,
+            GENRE_TUNED_MODEL_SQL,
+            WEEK_MODEL_SQL,
+            WEEK_TUNED_MODEL_SQL,
+        ],
+        start=1,
+    )
+)

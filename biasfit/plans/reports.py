@@ -22,6 +22,8 @@ from biasfit.functions.grid import DEFAULT_GRID, Grid
 from biasfit.operators.effects import fit_sweep
 from biasfit.operators.ranking import global_rank, rank_within, top_n
 from biasfit.operators.scoring import best_slot, grid_errors
+from biasfit.plans.effects import PLAIN_EFFECTS_SQL
+from biasfit.plans.models import GRID_EFFECTS_SQL
 from biasfit.plans.prepare import Prepared, prepare
 from biasfit.workspace import materialize
 
@@ -128,3 +130,46 @@ def largest_errors_tuned(spark: SparkSession, folder: str) -> DataFrame:
     prepared = prepare(spark, folder)
     mu, effects = tuned_item_effects_of(prepared)
     return error_report(prepared.holdout, effects, mu)
+
+
+# Reference SQL (DuckDB) for the reports, over the prepared split and the
+# plain film effects; the tuned variants take λ from the film-only tuning curve.
+def _board_sql(effects: str, order: str) -> str:
+    return f"""
+, board AS (
+    SELECT DISTINCT h.title, e.bi, e.n FROM holdout h LEFT JOIN {effects} e USING (item_id)
+), ranked AS (
+    SELECT title, bi, n, CAST(rank() OVER (ORDER BY bi {order} NULLS LAST) AS INTEGER) AS rank FROM board
+)
+SELECT title, bi, n, rank FROM ranked WHERE rank <= 10
+"""
+
+
+def _errors_sql(effects: str) -> str:
+    return f"""
+, rows AS (
+    SELECT DISTINCT h.item_id, h.rating, h.title, e.bi, e.n FROM holdout h LEFT JOIN {effects} e USING (item_id)
+)
+SELECT title, rating - mu - bi AS difference, n,
+       CAST(rank() OVER (ORDER BY abs(rating - mu - bi) DESC NULLS LAST) AS INTEGER) AS rank
+FROM rows, mu
+"""
+
+
+TUNED_ITEMS_CTE = """
+, tuned_items AS (
+    SELECT i.item_id, i.s / (i.n + b.lam) AS bi, i.n
+    FROM items i, (SELECT lam FROM best WHERE name = 'model_item_tuned') b
+)
+"""
+
+TOP_ITEMS_SQL = PLAIN_EFFECTS_SQL + _board_sql("items", "DESC")
+BOTTOM_ITEMS_SQL = PLAIN_EFFECTS_SQL + _board_sql("items", "ASC")
+LARGEST_ERRORS_SQL = PLAIN_EFFECTS_SQL + _errors_sql("items")
+TUNED_ITEM_EFFECTS_SQL = GRID_EFFECTS_SQL + TUNED_ITEMS_CTE + """
+SELECT t.item_id, tt.title, t.bi, t.n
+FROM tuned_items t LEFT JOIN (SELECT item_id, max(title) AS title FROM train GROUP BY item_id) tt USING (item_id)
+"""
+TOP_ITEMS_TUNED_SQL = GRID_EFFECTS_SQL + TUNED_ITEMS_CTE + _board_sql("tuned_items", "DESC")
+BOTTOM_ITEMS_TUNED_SQL = GRID_EFFECTS_SQL + TUNED_ITEMS_CTE + _board_sql("tuned_items", "ASC")
+LARGEST_ERRORS_TUNED_SQL = GRID_EFFECTS_SQL + TUNED_ITEMS_CTE + _errors_sql("tuned_items")
