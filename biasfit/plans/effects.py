@@ -173,3 +173,101 @@ ITEM_RESIDUAL_SUMS_SQL = PLAIN_EFFECTS_SQL + "SELECT item_id, s, n FROM items"
 USER_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT user_id, bu, n FROM users"
 GENRE_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT genres, bg, n FROM genres"
 WEEK_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT week, bw, n FROM weeks"
+
+
+# Reference SQL (DuckDB): every effect at every grid value by joining the grid
+# as a table, then the holdout error of each tuned model per grid value. The
+# genre stage subtracts the plain user effect from ``users``.
+GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
+, grid AS (
+    SELECT k, CAST(k AS DOUBLE) / 10 AS lam FROM range(0, 101) AS g(k)
+), items_k AS (
+    SELECT g.k, i.item_id, i.s / (i.n + g.lam) AS bi FROM items i, grid g
+), users_k AS (
+    SELECT t.user_id, ik.k, sum(t.rating - mu - ik.bi) / (count(*) + any_value(g.lam)) AS bu
+    FROM train t JOIN items_k ik USING (item_id) JOIN grid g ON g.k = ik.k, mu
+    GROUP BY t.user_id, ik.k
+), genres_k AS (
+    SELECT t.genres, ik.k, sum(t.rating - mu - ik.bi - u.bu) / (count(*) + any_value(g.lam)) AS bg
+    FROM train t JOIN items_k ik USING (item_id) JOIN users u USING (user_id) JOIN grid g ON g.k = ik.k, mu
+    GROUP BY t.genres, ik.k
+), weeks_k AS (
+    SELECT t.week, ik.k, sum(t.rating - mu - ik.bi - uk.bu - gk.bg) / (count(*) + any_value(g.lam)) AS bw
+    FROM train t JOIN items_k ik USING (item_id)
+         JOIN users_k uk ON uk.user_id = t.user_id AND uk.k = ik.k
+         JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM t.genres AND gk.k = ik.k
+         JOIN grid g ON g.k = ik.k, mu
+    GROUP BY t.week, ik.k
+), scored_k AS (
+    SELECT g.k, g.lam, h.rating,
+           mu + ik.bi AS p1,
+           mu + ik.bi + uk.bu AS p2,
+           mu + ik.bi + uk.bu + gk.bg AS p3,
+           mu + ik.bi + uk.bu + gk.bg + wk.bw AS p4
+    FROM holdout h CROSS JOIN grid g CROSS JOIN mu
+         LEFT JOIN items_k ik ON ik.item_id = h.item_id AND ik.k = g.k
+         LEFT JOIN users_k uk ON uk.user_id = h.user_id AND uk.k = g.k
+         LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM h.genres AND gk.k = g.k
+         LEFT JOIN weeks_k wk ON wk.week = h.week AND wk.k = g.k
+), curves AS (
+    SELECT name, k, lam, CASE WHEN count(*) FILTER (WHERE p IS NULL) = 0 AND count(*) > 0
+                              THEN sqrt(avg((p - rating) * (p - rating))) END AS rmse,
+           count(p) AS scored, count(*) FILTER (WHERE p IS NULL) AS unscored
+    FROM (SELECT k, lam, rating, 'model_item_tuned' AS name, p1 AS p FROM scored_k
+          UNION ALL SELECT k, lam, rating, 'model_user_tuned', p2 FROM scored_k
+          UNION ALL SELECT k, lam, rating, 'model_genre_tuned', p3 FROM scored_k
+          UNION ALL SELECT k, lam, rating, 'model_week_tuned', p4 FROM scored_k)
+    GROUP BY name, k, lam
+), best AS (
+    SELECT name, arg_min(k, (rmse, lam)) AS k, arg_min(lam, (rmse, lam)) AS lam, min(rmse) AS rmse
+    FROM curves WHERE rmse IS NOT NULL GROUP BY name
+), names AS (
+    SELECT DISTINCT name, scored, unscored FROM curves
+)
+"""
+
+EFFECTS_BY_LAMBDA_SQL = GRID_EFFECTS_SQL + """
+SELECT 'item' AS effect, item_id, NULL::BIGINT AS user_id, NULL::VARCHAR AS genres, NULL::DATE AS week,
+       CAST(k AS INTEGER) AS k, lam AS "lambda", bi AS value FROM items_k JOIN grid USING (k)
+UNION ALL
+SELECT 'user', NULL, user_id, NULL, NULL, CAST(k AS INTEGER), lam, bu FROM users_k JOIN grid USING (k)
+UNION ALL
+SELECT 'genres', NULL, NULL, genres, NULL, CAST(k AS INTEGER), lam, bg FROM genres_k JOIN grid USING (k)
+UNION ALL
+SELECT 'week', NULL, NULL, NULL, week, CAST(k AS INTEGER), lam, bw FROM weeks_k JOIN grid USING (k)
+"""
+
+# The slot chosen by the tuned four-effect model, as a one-row CTE (null k when
+# no λ scores every holdout row).
+CHOSEN_SLOT_CTE = """
+, chosen AS (
+    SELECT b.k, b.lam FROM (SELECT 1) AS one(x) LEFT JOIN best b ON b.name = 'model_week_tuned'
+)
+"""
+
+TUNED_PREDICTIONS_SQL = GRID_EFFECTS_SQL + CHOSEN_SLOT_CTE + """
+SELECT h.user_id, h.item_id, h.rating, h.ts, h.week, ik.bi, uk.bu, gk.bg, wk.bw,
+       mu + ik.bi + uk.bu + gk.bg + wk.bw AS prediction
+FROM holdout h CROSS JOIN chosen c CROSS JOIN mu
+     LEFT JOIN items_k ik ON ik.item_id = h.item_id AND ik.k = c.k
+     LEFT JOIN users_k uk ON uk.user_id = h.user_id AND uk.k = c.k
+     LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM h.genres AND gk.k = c.k
+     LEFT JOIN weeks_k wk ON wk.week = h.week AND wk.k = c.k
+"""
+
+FINAL_MODEL_SQL = GRID_EFFECTS_SQL + CHOSEN_SLOT_CTE + """
+SELECT 'mu' AS effect, NULL::BIGINT AS item_id, NULL::BIGINT AS user_id, NULL::VARCHAR AS genres,
+       NULL::DATE AS week, c.lam AS "lambda", mu AS value FROM chosen c, mu
+UNION ALL
+SELECT 'item', i.item_id, NULL, NULL, NULL, c.lam, ik.bi
+FROM items i CROSS JOIN chosen c LEFT JOIN items_k ik ON ik.item_id = i.item_id AND ik.k = c.k
+UNION ALL
+SELECT 'user', NULL, u.user_id, NULL, NULL, c.lam, uk.bu
+FROM users u CROSS JOIN chosen c LEFT JOIN users_k uk ON uk.user_id = u.user_id AND uk.k = c.k
+UNION ALL
+SELECT 'genres', NULL, NULL, g.genres, NULL, c.lam, gk.bg
+FROM genres g CROSS JOIN chosen c LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM g.genres AND gk.k = c.k
+UNION ALL
+SELECT 'week', NULL, NULL, NULL, w.week, c.lam, wk.bw
+FROM weeks w CROSS JOIN chosen c LEFT JOIN weeks_k wk ON wk.week = w.week AND wk.k = c.k
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from biasfit.functions.grid import DEFAULT_GRID, Grid
 from biasfit.operators.effects import SweepFit, fit_sweep
 from biasfit.operators.scoring import best_slot, grid_errors, mean_error
-from biasfit.plans.effects import PLAIN_EFFECTS_SQL
+from biasfit.plans.effects import GRID_EFFECTS_SQL, PLAIN_EFFECTS_SQL
 from biasfit.plans.prepare import Prepared, inner_split, prepare
 from biasfit.workspace import materialize
 
@@ -272,57 +272,6 @@ GENRE_MODEL_SQL = _plain_model_sql("model_genre", "0.0::DOUBLE", 3)
 WEEK_MODEL_SQL = _plain_model_sql("model_week", "0.0::DOUBLE", 4)
 
 
-# Reference SQL (DuckDB): every effect at every grid value by joining the grid
-# as a table, then the holdout error of each tuned model per grid value. The
-# genre stage subtracts the plain user effect from ``users``.
-GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
-, grid AS (
-    SELECT k, CAST(k AS DOUBLE) / 10 AS lam FROM range(0, 101) AS g(k)
-), items_k AS (
-    SELECT g.k, i.item_id, i.s / (i.n + g.lam) AS bi FROM items i, grid g
-), users_k AS (
-    SELECT t.user_id, ik.k, sum(t.rating - mu - ik.bi) / (count(*) + any_value(g.lam)) AS bu
-    FROM train t JOIN items_k ik USING (item_id) JOIN grid g ON g.k = ik.k, mu
-    GROUP BY t.user_id, ik.k
-), genres_k AS (
-    SELECT t.genres, ik.k, sum(t.rating - mu - ik.bi - u.bu) / (count(*) + any_value(g.lam)) AS bg
-    FROM train t JOIN items_k ik USING (item_id) JOIN users u USING (user_id) JOIN grid g ON g.k = ik.k, mu
-    GROUP BY t.genres, ik.k
-), weeks_k AS (
-    SELECT t.week, ik.k, sum(t.rating - mu - ik.bi - uk.bu - gk.bg) / (count(*) + any_value(g.lam)) AS bw
-    FROM train t JOIN items_k ik USING (item_id)
-         JOIN users_k uk ON uk.user_id = t.user_id AND uk.k = ik.k
-         JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM t.genres AND gk.k = ik.k
-         JOIN grid g ON g.k = ik.k, mu
-    GROUP BY t.week, ik.k
-), scored_k AS (
-    SELECT g.k, g.lam, h.rating,
-           mu + ik.bi AS p1,
-           mu + ik.bi + uk.bu AS p2,
-           mu + ik.bi + uk.bu + gk.bg AS p3,
-           mu + ik.bi + uk.bu + gk.bg + wk.bw AS p4
-    FROM holdout h CROSS JOIN grid g CROSS JOIN mu
-         LEFT JOIN items_k ik ON ik.item_id = h.item_id AND ik.k = g.k
-         LEFT JOIN users_k uk ON uk.user_id = h.user_id AND uk.k = g.k
-         LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM h.genres AND gk.k = g.k
-         LEFT JOIN weeks_k wk ON wk.week = h.week AND wk.k = g.k
-), curves AS (
-    SELECT name, k, lam, CASE WHEN count(*) FILTER (WHERE p IS NULL) = 0 AND count(*) > 0
-                              THEN sqrt(avg((p - rating) * (p - rating))) END AS rmse,
-           count(p) AS scored, count(*) FILTER (WHERE p IS NULL) AS unscored
-    FROM (SELECT k, lam, rating, 'model_item_tuned' AS name, p1 AS p FROM scored_k
-          UNION ALL SELECT k, lam, rating, 'model_user_tuned', p2 FROM scored_k
-          UNION ALL SELECT k, lam, rating, 'model_genre_tuned', p3 FROM scored_k
-          UNION ALL SELECT k, lam, rating, 'model_week_tuned', p4 FROM scored_k)
-    GROUP BY name, k, lam
-), best AS (
-    SELECT name, arg_min(k, (rmse, lam)) AS k, arg_min(lam, (rmse, lam)) AS lam, min(rmse) AS rmse
-    FROM curves WHERE rmse IS NOT NULL GROUP BY name
-), names AS (
-    SELECT DISTINCT name, scored, unscored FROM curves
-)
-"""
-
 TUNING_CURVES_SQL = GRID_EFFECTS_SQL + "SELECT name AS model, CAST(k AS INTEGER) AS k, lam AS lambda, rmse FROM curves"
 
 BEST_LAMBDA_SQL = GRID_EFFECTS_SQL + """

@@ -22,8 +22,7 @@ from biasfit.functions.grid import DEFAULT_GRID, Grid
 from biasfit.operators.effects import fit_sweep
 from biasfit.operators.ranking import global_rank, rank_within, top_n
 from biasfit.operators.scoring import best_slot, grid_errors
-from biasfit.plans.effects import PLAIN_EFFECTS_SQL
-from biasfit.plans.models import GRID_EFFECTS_SQL
+from biasfit.plans.effects import GRID_EFFECTS_SQL, PLAIN_EFFECTS_SQL
 from biasfit.plans.prepare import Prepared, prepare
 from biasfit.workspace import materialize
 
