@@ -177,7 +177,9 @@ WEEK_EFFECTS_SQL = PLAIN_EFFECTS_SQL + "SELECT week, bw, n FROM weeks"
 
 # Reference SQL (DuckDB): every effect at every grid value by joining the grid
 # as a table, then the holdout error of each tuned model per grid value. The
-# genre stage subtracts the plain user effect from ``users``.
+# genre stage subtracts the plain user effect from ``users``; the curves also
+# hold the two variants (genre stage with the shrunken user effect, and an
+# unseen week adding 0).
 GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
 , grid AS (
     SELECT k, CAST(k AS DOUBLE) / 10 AS lam FROM range(0, 101) AS g(k)
@@ -191,6 +193,11 @@ GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
     SELECT t.genres, ik.k, sum(t.rating - mu - ik.bi - u.bu) / (count(*) + any_value(g.lam)) AS bg
     FROM train t JOIN items_k ik USING (item_id) JOIN users u USING (user_id) JOIN grid g ON g.k = ik.k, mu
     GROUP BY t.genres, ik.k
+), genres_k_shrunk AS (
+    SELECT t.genres, ik.k, sum(t.rating - mu - ik.bi - uk.bu) / (count(*) + any_value(g.lam)) AS bg
+    FROM train t JOIN items_k ik USING (item_id)
+         JOIN users_k uk ON uk.user_id = t.user_id AND uk.k = ik.k JOIN grid g ON g.k = ik.k, mu
+    GROUP BY t.genres, ik.k
 ), weeks_k AS (
     SELECT t.week, ik.k, sum(t.rating - mu - ik.bi - uk.bu - gk.bg) / (count(*) + any_value(g.lam)) AS bw
     FROM train t JOIN items_k ik USING (item_id)
@@ -203,11 +210,14 @@ GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
            mu + ik.bi AS p1,
            mu + ik.bi + uk.bu AS p2,
            mu + ik.bi + uk.bu + gk.bg AS p3,
-           mu + ik.bi + uk.bu + gk.bg + wk.bw AS p4
+           mu + ik.bi + uk.bu + gk.bg + wk.bw AS p4,
+           mu + ik.bi + uk.bu + gs.bg AS p3_shrunk,
+           mu + ik.bi + uk.bu + gk.bg + coalesce(wk.bw, 0) AS p4_zero
     FROM holdout h CROSS JOIN grid g CROSS JOIN mu
          LEFT JOIN items_k ik ON ik.item_id = h.item_id AND ik.k = g.k
          LEFT JOIN users_k uk ON uk.user_id = h.user_id AND uk.k = g.k
          LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM h.genres AND gk.k = g.k
+         LEFT JOIN genres_k_shrunk gs ON gs.genres IS NOT DISTINCT FROM h.genres AND gs.k = g.k
          LEFT JOIN weeks_k wk ON wk.week = h.week AND wk.k = g.k
 ), curves AS (
     SELECT name, k, lam, CASE WHEN count(*) FILTER (WHERE p IS NULL) = 0 AND count(*) > 0
@@ -216,7 +226,9 @@ GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
     FROM (SELECT k, lam, rating, 'model_item_tuned' AS name, p1 AS p FROM scored_k
           UNION ALL SELECT k, lam, rating, 'model_user_tuned', p2 FROM scored_k
           UNION ALL SELECT k, lam, rating, 'model_genre_tuned', p3 FROM scored_k
-          UNION ALL SELECT k, lam, rating, 'model_week_tuned', p4 FROM scored_k)
+          UNION ALL SELECT k, lam, rating, 'model_week_tuned', p4 FROM scored_k
+          UNION ALL SELECT k, lam, rating, 'model_genre_tuned_user_shrunk', p3_shrunk FROM scored_k
+          UNION ALL SELECT k, lam, rating, 'model_week_unseen_zero', p4_zero FROM scored_k)
     GROUP BY name, k, lam
 ), best AS (
     SELECT name, arg_min(k, (rmse, lam)) AS k, arg_min(lam, (rmse, lam)) AS lam, min(rmse) AS rmse

@@ -272,11 +272,15 @@ GENRE_MODEL_SQL = _plain_model_sql("model_genre", "0.0::DOUBLE", 3)
 WEEK_MODEL_SQL = _plain_model_sql("model_week", "0.0::DOUBLE", 4)
 
 
-TUNING_CURVES_SQL = GRID_EFFECTS_SQL + "SELECT name AS model, CAST(k AS INTEGER) AS k, lam AS lambda, rmse FROM curves"
+FOUR_TUNED = "('model_item_tuned', 'model_user_tuned', 'model_genre_tuned', 'model_week_tuned')"
 
-BEST_LAMBDA_SQL = GRID_EFFECTS_SQL + """
+TUNING_CURVES_SQL = GRID_EFFECTS_SQL + f"""
+SELECT name AS model, CAST(k AS INTEGER) AS k, lam AS lambda, rmse FROM curves WHERE name IN {FOUR_TUNED}
+"""
+
+BEST_LAMBDA_SQL = GRID_EFFECTS_SQL + f"""
 SELECT n.name AS model, CAST(b.k AS INTEGER) AS k, b.lam AS lambda, b.rmse
-FROM (SELECT DISTINCT name FROM curves) n LEFT JOIN best b USING (name)
+FROM (SELECT DISTINCT name FROM curves WHERE name IN {FOUR_TUNED}) n LEFT JOIN best b USING (name)
 """
 
 
@@ -291,6 +295,8 @@ ITEM_TUNED_MODEL_SQL = _tuned_model_sql("model_item_tuned")
 USER_TUNED_MODEL_SQL = _tuned_model_sql("model_user_tuned")
 GENRE_TUNED_MODEL_SQL = _tuned_model_sql("model_genre_tuned")
 WEEK_TUNED_MODEL_SQL = _tuned_model_sql("model_week_tuned")
+GENRE_TUNED_USER_SHRUNK_MODEL_SQL = _tuned_model_sql("model_genre_tuned_user_shrunk")
+WEEK_UNSEEN_ZERO_MODEL_SQL = _tuned_model_sql("model_week_unseen_zero")
 
 
 # The results table: each model's own reference SQL, in the fixed order.
