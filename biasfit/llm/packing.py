@@ -10,19 +10,26 @@ of its length.
 
 from __future__ import annotations
 
+import re
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from biasfit.workspace import materialize
 
 # Words whose ids a task remembers; beyond it the memory is emptied.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+# A comma or full stop after a letter or digit, at the end of a word.
+CLOSING_MARK = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
 # Steps of the search after its first packing, fillings that it looks at for one
 # sequence, and those among them that it branches into.
 SEARCH_NODES = 20_000
@@ -32,45 +39,55 @@ BRANCHES = 4
 # The lengths in one sequence, each with how often it occurs.
 Filling = tuple[tuple[int, int], ...]
 
+# Byte-level tokenizers write bytes that do not print as the letters from code 256 on.
+PRINTING = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTING)}
+
 PIECES = (
     "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
     "task int, rank_in_task bigint"
 )
 
 
+@cache
+def load_tokenizer(path: str) -> Tokenizer:
+    """Kept from one task of a worker to the next."""
+    return Tokenizer.from_file(path)
+
+
 class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers.
 
-    The tokenizer splits at white space before it merges letters, so the ids of
-    a text are those of its words, one after the other.
+    The tokenizer ignores case and splits at white space, and between letters
+    and marks, before it merges letters. So the ids of a text are those of its
+    words, one after the other, and most words were seen before.
     """
 
     def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer = load_tokenizer(tokenizer_path)
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def learn(self, words: set[str]) -> None:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        self.update(zip(new, self.ids(new)))
+        if word.isalpha() and unicodedata.is_normalized("NFC", word):
+            # Letters alone need no splitting, which takes most of the time.
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+            found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            found = self[word] = self.ids(word)
+        return found
 
     def of(self, text: str) -> bytes:
-        # str.split also cuts at four control characters that the tokenizer keeps.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self.ids([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.__getitem__, words))
+        # str.split also cuts at four control characters that the tokenizer keeps, and
+        # str.lower treats one letter by its place in the word.
+        if any(c in text for c in "\x1c\x1d\x1e\x1f\u03a3"):
+            return self.ids(text)
+        return b"".join(map(self.__getitem__, CLOSING_MARK.sub(r" \1", text.lower()).split()))
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -87,8 +104,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = words.of(text or "") + end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = words.of(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     n = len(part) // 4
