@@ -59,14 +59,13 @@ def share(nodes: DataFrame, parents: Sequence[str], name: str) -> DataFrame:
     return offered.withColumn("budget", F.least(F.col("supply"), rate * F.col("weight"))).drop("rate")
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: dict[str, dict[str, float]], total: Column) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: dict[str, dict[str, float]], total: float) -> DataFrame:
     """``levels`` and ``budget`` for each leaf; ``leaves`` has ``levels`` and ``supply`` (tokens it can give)."""
-    budgets = leaves.agg(total.cast("double").alias("parent_budget"))
-    parents: list[str] = []
+    budgets, parents = None, []
     for level in levels:
         nodes = leaves.groupBy(*parents, level).agg(F.sum("supply").alias("supply"))
         nodes = nodes.withColumn("weight", weight_of(level, weights.get(level, {})))
-        joined = nodes.join(budgets, parents) if parents else nodes.join(F.broadcast(budgets))
+        joined = nodes.join(budgets, parents) if parents else nodes.withColumn("parent_budget", F.lit(total))
         parents = [*parents, level]
         budgets = share(joined, parents[:-1], level).select(*parents, F.col("budget").alias("parent_budget"))
     return budgets.withColumnRenamed("parent_budget", "budget")
@@ -99,7 +98,8 @@ def plan_mixture(
     facts = materialize(placed.drop("row"), "mixture-facts")
     totals = facts.groupBy(*LEVELS).agg(F.sum("tokens").cast("double").alias("available"))
     leaves = totals.withColumn("supply", F.col("available") * max_epochs)
-    budgets = leaf_budgets(leaves, LEVELS, weights or {}, F.sum("available") * budget_share)
+    all_tokens = totals.agg(F.sum("available")).first()[0] or 0.0
+    budgets = leaf_budgets(leaves, LEVELS, weights or {}, all_tokens * budget_share)
     taken = materialize(
         totals.join(budgets, list(LEVELS))
         .withColumn("epochs", F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available") + 1e-9)).otherwise(0))
