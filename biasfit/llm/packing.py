@@ -123,8 +123,8 @@ def undominated_fillings(counts: np.ndarray, room: int) -> list[Filling]:
     """Ways to fill ``room`` from the lengths in ``counts``, least waste first.
 
     Lengths are tried from the largest. Where one length closes the room
-    exactly, every other way to close it is dominated; where a length leaves no
-    room for another, so are all smaller ones that leave none either.
+    exactly, every other way to close it is dominated; where some leave no room
+    for another, so are all that leave none either and waste more.
     """
     lengths = np.flatnonzero(counts[: room + 1])
     found: list[tuple[int, Filling]] = []
@@ -136,7 +136,7 @@ def undominated_fillings(counts: np.ndarray, room: int) -> list[Filling]:
         if not len(fitting):
             found.append((room, taken))
             return
-        smallest, closed = int(fitting[0]), False
+        smallest, least_left = int(fitting[0]), room
         for length in map(int, fitting[::-1]):
             if looked >= FILLINGS_LOOKED_AT or sum(not waste for waste, _ in found) >= BRANCHES:
                 return
@@ -144,9 +144,9 @@ def undominated_fillings(counts: np.ndarray, room: int) -> list[Filling]:
             for n in range(most, max(0, most - 2), -1):
                 left = room - n * length
                 if left < smallest:
-                    if closed:
+                    if left >= least_left:
                         continue
-                    closed = True
+                    least_left = left
                 looked += 1
                 fill(left, length - 1, (*taken, (length, n)))
                 if not left:
