@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# 0001-01-03, the first Wednesday with a Monday in year 1, and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719160, 2932896
 
 
 def _col(c: Column | str) -> Column:
@@ -20,8 +22,13 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_day(ts_seconds: Column | str) -> Column:
-    """Whole UTC days since 1970-01-01, rounding towards minus infinity."""
-    return F.floor(_col(ts_seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
+    """Whole UTC days since 1970-01-01, rounding towards minus infinity.
+
+    Null outside the years 1 to 9999, as for a time in microseconds; such rows
+    share a null date and a null week.
+    """
+    day = F.floor(_col(ts_seconds) / F.lit(SECONDS_PER_DAY))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), day).cast("int")
 
 
 def utc_date(ts_seconds: Column | str) -> Column:

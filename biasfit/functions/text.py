@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 FIELD_SEPARATOR = "::"
 
-# Patterns for the textual forms the parsers accept.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-UNSIGNED_INTEGER = r"^[0-9]+$"
-MINUS_INTEGER = r"^-?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Patterns for the textual forms the parsers accept. They end with \z, since $ also
+# matches before a final line end.
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+UNSIGNED_INTEGER = r"^[0-9]+\z"
+MINUS_INTEGER = r"^-?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +30,7 @@ def strip_trailing_cr(line: Column | str) -> Column:
 
 def trim_blanks(text: Column | str) -> Column:
     """Removes spaces and tabs on both sides."""
-    return F.regexp_replace(_col(text), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(text), r"^[ \t]+|[ \t]+\z", "")
 
 
 def split_fixed(text: Column | str, pieces: int, sep: str = FIELD_SEPARATOR) -> list[Column]:
