@@ -38,7 +38,7 @@ class Inputs:
 
 def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(
-        spread(read_ratings(spark, table_path(folder, "ratings"))),
+        read_ratings(spark, table_path(folder, "ratings")),
         read_movie_lines(spark, table_path(folder, "movie_lines")),
     )
 
@@ -49,7 +49,7 @@ def catalog_of(inputs: Inputs) -> DataFrame:
 
 def enriched(inputs: Inputs) -> DataFrame:
     """Ratings with title and genres; row count equals that of ratings."""
-    return enrich_ratings(inputs.ratings, catalog_of(inputs))
+    return enrich_ratings(spread(inputs.ratings), catalog_of(inputs))
 
 
 def rated(df: DataFrame) -> DataFrame:
@@ -80,14 +80,12 @@ def split_rows(
     """Stratified sample flags for rated rows, written once: the input columns,
     ``stratum`` and ``sampled``.
 
-    The split reads its input several times (quantiles, stratum sizes, bucket
-    counts, the sample itself), so the input is written once first rather than
-    recomputed (scan, catalog join) for every pass.
+    ``rows`` should be a scan: it is read several times (quantiles, stratum
+    sizes, bucket counts, the sample itself), each time only the columns needed.
     """
-    rows = materialize(spread(rows), "rated")
     breaks = exact_quantiles(rows, "rating")
     strata = strata_table(rows, "rating", p, breaks)
-    flagged = stratified_sample(rows, strata, breaks, seed=seed, text=text)
+    flagged = stratified_sample(spread(rows), strata, breaks, seed=seed, text=text)
     return materialize(flagged, "sampled"), strata
 
 
@@ -97,21 +95,27 @@ def split_and_repair(
     p: float = HOLDOUT_FRACTION,
     path: str | None = None,
     text: Column | None = None,
+    catalog: DataFrame | None = None,
 ) -> Prepared:
     """Splits rated rows and repairs cold starts; writes all input columns plus
-    ``week``, partitioned by ``side``."""
+    ``week``, partitioned by ``side``. With a ``catalog``, title and genres are
+    joined as the result is written, so the split itself handles ratings alone."""
     spark = rows.sparkSession
     columns = rows.columns
     flagged, strata = split_rows(rows, seed, p, text)
     sided = assign_sides(cold_start_repair(flagged))
     target = path or scratch_path(spark, "prepared")
-    sided.select(*columns, "side").transform(with_week).write.mode("overwrite").partitionBy("side").parquet(target)
+    sided = sided.select(*columns, "side")
+    if catalog is not None:
+        sided = enrich_ratings(sided, catalog)
+    sided.transform(with_week).write.partitionBy("side").parquet(target)
     return Prepared(spark.read.parquet(target), strata, target)
 
 
 def prepare(spark: SparkSession, folder: str, seed: int = SEED, p: float = HOLDOUT_FRACTION, path: str | None = None) -> Prepared:
     """The whole preparation from the tables in ``folder``."""
-    return split_and_repair(rated(enriched(load_inputs(spark, folder))), seed, p, path)
+    inputs = load_inputs(spark, folder)
+    return split_and_repair(rated(inputs.ratings), seed, p, path, catalog=catalog_of(inputs))
 
 
 def inner_split(prepared: Prepared, seed: int = 2, p: float = HOLDOUT_FRACTION) -> Prepared:

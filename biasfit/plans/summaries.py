@@ -20,6 +20,7 @@ from biasfit.plans.prepare import HOLDOUT_FRACTION, catalog_of, enriched, load_i
 from biasfit.sources.catalog import parse_movie_lines as parse_lines
 from biasfit.sources.catalog import quarantine_movie_lines as problem_lines
 from biasfit.sources.ratings import ENRICHED_COLUMNS
+from biasfit.sources.ratings import enrich_ratings as add_titles
 from biasfit.sources.ratings import distinct_ratings as without_repeats
 from biasfit.sources.ratings import validate_ratings as check_ratings
 
@@ -78,7 +79,7 @@ def strata_frame(spark: SparkSession, strata) -> DataFrame:
 
 def rating_quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The rating strata of the holdout split, with their sizes and quotas."""
-    rows = rated(enriched(load_inputs(spark, folder)))
+    rows = rated(load_inputs(spark, folder).ratings)
     breaks = exact_quantiles(rows, "rating")
     return strata_frame(spark, strata_table(rows, "rating", HOLDOUT_FRACTION, breaks))
 
@@ -93,14 +94,17 @@ def approx_rating_quantile_breaks(spark: SparkSession, folder: str) -> DataFrame
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The seeded 10% sample of rated rows, stratified by rating, before repair."""
-    flagged, _ = split_rows(rated(enriched(load_inputs(spark, folder))))
-    return flagged.select(*ENRICHED_COLUMNS, F.col("stratum").cast("int"), "sampled")
+    inputs = load_inputs(spark, folder)
+    flagged, _ = split_rows(rated(inputs.ratings))
+    return add_titles(flagged, catalog_of(inputs)).select(*ENRICHED_COLUMNS, F.col("stratum").cast("int"), "sampled")
 
 
 def cold_start_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled rows moved back to train because their user or film is unseen."""
-    flagged, _ = split_rows(rated(enriched(load_inputs(spark, folder))))
-    return repair_cold_starts(flagged).where(F.col("moved")).select(*ENRICHED_COLUMNS)
+    inputs = load_inputs(spark, folder)
+    flagged, _ = split_rows(rated(inputs.ratings))
+    moved = repair_cold_starts(flagged).where(F.col("moved"))
+    return add_titles(moved, catalog_of(inputs)).select(*ENRICHED_COLUMNS)
 
 
 def prepare_train_holdout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -110,7 +114,7 @@ def prepare_train_holdout(spark: SparkSession, folder: str, output: str | None =
     table = prepared.table.select(*ENRICHED_COLUMNS, "side")
     if output:
         for side in ("train", "holdout"):
-            table.where(F.col("side") == side).drop("side").write.mode("overwrite").parquet(os.path.join(output, side))
+            table.where(F.col("side") == side).drop("side").write.parquet(os.path.join(output, side))
     return table
 
 

@@ -50,12 +50,15 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
 def enrich_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every rating with the title and genres of its film; unmatched ratings keep nulls.
 
+    Columns that ``ratings`` has beside its own four come last.
+
     The catalog holds one row per film, so the row count is unchanged. It is
     written once and broadcast only when its count is within bound; otherwise
     the join shuffles and AQE's skew handling splits hot film ids.
     """
     entries = materialize(catalog.select("item_id", "title", "genres"), "catalog")
-    return ratings.join(broadcast_if_small(entries), "item_id", "left").select(*ENRICHED_COLUMNS)
+    more = [c for c in ratings.columns if c not in ENRICHED_COLUMNS]
+    return ratings.join(broadcast_if_small(entries), "item_id", "left").select(*ENRICHED_COLUMNS, *more)
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Decoded rows take several times their compressed Parquet size.
 PARQUET_EXPANSION = 5
+# An input with fewer bytes for each core than this is dealt out evenly.
+SMALL_PARTITION_BYTES = 8 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,27 +50,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet (to ``path`` or a scratch folder) and reads it back."""
+    """Writes ``df`` as Parquet (to the new folder ``path`` or a scratch folder) and reads it back."""
     spark = df.sparkSession
     target = path or scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return spark.read.parquet(target)
 
 
-def file_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` scans, from file system metadata; None
-    when ``df`` is not a plain file scan."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+def planned_bytes(df: DataFrame) -> int:
+    """Size of ``df`` as Spark's planner estimates it: that of its files for a
+    scan, from the listing the scan has already made. No job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(
@@ -80,8 +72,7 @@ def broadcast_if_small(
     ``df`` should be a scan of a written table, so the count comes from Parquet
     footers and the size from file metadata; neither costs a pass over the data.
     """
-    size = file_bytes(df)
-    if size is None or size * PARQUET_EXPANSION > max_bytes:
+    if planned_bytes(df) * PARQUET_EXPANSION > max_bytes:
         return df
     return F.broadcast(df) if df.count() <= max_rows else df
 
@@ -96,14 +87,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rebalances a scan that yields fewer partitions than the session's
-    parallelism, so that per-row work (parsing, hashing, per-slot sums) uses
-    every core.
+    """Deals a scan of few bytes out to all cores, so that per-row work (parsing,
+    hashing, per-slot sums) does not wait for the one or two tasks of a small file.
 
-    Large inputs already split into many more partitions than there are cores,
-    and are returned unchanged, so no shuffle is added at scale.
+    Larger inputs split into many more partitions than there are cores, and are
+    returned unchanged, so no shuffle is added at scale.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(parallelism) if planned_bytes(df) < parallelism * SMALL_PARTITION_BYTES else df
