@@ -59,7 +59,10 @@ class SweepFit:
 
     ``items`` has ``item_id, sum_r, n`` (``bi`` slots are computed on the fly
     with :meth:`bi`); the other tables have ``<key>, n, <effect>`` where the
-    effect is ``array<double>``.
+    effect is ``array<double>``. ``users`` is a plan, not a written table: users
+    are many, and an array for each would outweigh their ratings. Whoever reads
+    it shuffles ratings by user and works the slots out where they arrive; of
+    those, only the slots that are asked for.
     """
 
     grid: Grid
@@ -133,17 +136,17 @@ def fit_sweep(
     bi = [item_effect_sql(mu, lam) for lam in lams]
     base = [F.sum("rating").alias("_sr"), F.count(F.lit(1)).alias("_n")]
 
-    # User stage: Σ bi(λ) over each user's rows.
+    # User stage: Σ bi(λ) over each user's rows. The rows are dealt out by user
+    # before they are summed, so what is shuffled has no slots.
     by_user = (
         train.select("user_id", "item_id", "rating")
         .join(items_b, "item_id")
+        .select("user_id", "rating", "sum_r", "n")
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(*base, *_sums(bi, "_t"))
     )
-    fit.users = materialize(
-        by_user.select("user_id", F.col("_n").alias("n"), _shrink(lams, mu, [f"_t{k}" for k in range(size)], "bu")),
-        "users",
-    )
+    fit.users = by_user.select("user_id", F.col("_n").alias("n"), _shrink(lams, mu, [f"_t{k}" for k in range(size)], "bu"))
     if stages < 3:
         return fit
 
@@ -158,12 +161,13 @@ def fit_sweep(
         .groupBy("genres")
         .agg(*pair_base, *_sums([f"_c * {b}" for b in bi], "_t"))
     )
-    genre_users = train.groupBy("genres", "user_id").agg(F.count(F.lit(1)).alias("_c")).join(fit.users, "user_id")
+    genre_users = train.groupBy("genres", "user_id").agg(F.count(F.lit(1)).alias("_c"))
     if genre_user == "unshrunk":
-        user_part = genre_users.groupBy("genres").agg(F.expr(f"sum(_c * bu[{zero}]) AS _u0"))
+        plain = fit.users.select("user_id", F.col("bu")[zero].alias("_bu0"))
+        user_part = genre_users.join(plain, "user_id").groupBy("genres").agg(F.expr("sum(_c * _bu0) AS _u0"))
         user_slot = ["coalesce(_u0, 0D)"] * size
     else:
-        user_part = genre_users.groupBy("genres").agg(*_sums([f"_c * bu[{k}]" for k in range(size)], "_u"))
+        user_part = genre_users.join(fit.users, "user_id").groupBy("genres").agg(*_sums([f"_c * bu[{k}]" for k in range(size)], "_u"))
         user_slot = [f"coalesce(_u{k}, 0D)" for k in range(size)]
     joined = by_genre.join(user_part, by_genre["genres"].eqNullSafe(user_part["genres"]), "left").drop(
         user_part["genres"]

@@ -23,25 +23,30 @@ from biasfit.workspace import broadcast_if_small
 MODEL_STAGES = {1: "item", 2: "user", 3: "genres", 4: "week"}
 
 
-def attach_effects(frame: DataFrame, fit: SweepFit, stages: int = 4) -> DataFrame:
+def attach_effects(frame: DataFrame, fit: SweepFit, stages: int = 4, slot: int | None = None) -> DataFrame:
     """``frame`` with the effect arrays of the first ``stages`` effects looked up
-    by key (left joins; a missing key gives a null array).
+    by key (left joins; a missing key gives a null array). With ``slot``, the
+    arrays hold that grid value alone.
 
     Film, genre and week tables are broadcast when proven small; the user
     table is joined on ``user_id`` with a shuffle, which AQE splits for hot users.
     """
+
+    def slots(effect: str) -> Column:
+        return (F.col(effect) if slot is None else F.array(F.col(effect)[slot])).alias(f"_{effect}")
+
     out = frame.join(
         broadcast_if_small(fit.items.select("item_id", F.col("sum_r").alias("_sum_r"), F.col("n").alias("_n_i"))),
         "item_id",
         "left",
     )
     if stages >= 2:
-        out = out.join(fit.users.select("user_id", F.col("bu").alias("_bu")), "user_id", "left")
+        out = out.join(fit.users.select("user_id", slots("bu")), "user_id", "left")
     if stages >= 3:
-        g = broadcast_if_small(fit.genres.select(F.col("genres").alias("_g"), F.col("bg").alias("_bg")))
+        g = broadcast_if_small(fit.genres.select(F.col("genres").alias("_g"), slots("bg")))
         out = out.join(g, out["genres"].eqNullSafe(g["_g"]), "left").drop("_g")
     if stages >= 4:
-        w = broadcast_if_small(fit.weeks.select(F.col("week").alias("_w"), F.col("bw").alias("_bw")))
+        w = broadcast_if_small(fit.weeks.select(F.col("week").alias("_w"), slots("bw")))
         out = out.join(w, out["week"] == w["_w"], "left").drop("_w")
     return out
 
@@ -67,9 +72,9 @@ def prediction_sql(fit: SweepFit, stages: int, k: str = "_k", unseen_week: str =
 
 
 def prediction(fit: SweepFit, k: int, stages: int, unseen_week: str = "null") -> Column:
-    """The prediction at grid slot ``k`` as a column over attached rows."""
+    """The prediction at grid slot ``k`` as a column over rows with that slot attached."""
     lam = double_sql(fit.grid.lambdas[k])
-    return F.expr(prediction_sql(fit, stages, str(k), unseen_week).replace("_lam", lam))
+    return F.expr(prediction_sql(fit, stages, "0", unseen_week).replace("_lam", lam))
 
 
 def grid_errors(

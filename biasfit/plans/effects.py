@@ -72,9 +72,9 @@ def effects_by_lambda(spark: SparkSession, folder: str) -> DataFrame:
     return effects_long(fit, len(DEFAULT_GRID))
 
 
-def chosen_slot(prepared: Prepared, fit: SweepFit, stages: int = 4) -> int | None:
+def chosen_slot(prepared: Prepared, fit: SweepFit, stages: int = 4, unseen_week: str = "null") -> int | None:
     """Grid slot of the smallest λ with the lowest non-null holdout RMSE."""
-    errors = materialize(grid_errors(prepared.holdout, fit, (stages,), len(DEFAULT_GRID)), "curve")
+    errors = materialize(grid_errors(prepared.holdout, fit, (stages,), len(DEFAULT_GRID), unseen_week), "curve")
     row = best_slot(errors, ["stages"]).first()
     return None if row is None or row["k"] is None else int(row["k"])
 
@@ -124,23 +124,33 @@ def final_model_effects(spark: SparkSession, folder: str, output: str | None = N
     return materialize(table, "final_model", output)
 
 
-def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every holdout row scored by the tuned four-effect model, with its effects."""
+def holdout_predictions(spark: SparkSession, folder: str, unseen_week: str = "null") -> DataFrame:
+    """Every holdout row scored by the tuned four-effect model, with its effects.
+
+    With ``unseen_week="zero"``, a week without training rows adds nothing, both
+    where λ is chosen and in the predictions.
+    """
     prepared = prepare(spark, folder)
     fit = fit_sweep(prepared.train, DEFAULT_GRID, stages=4)
-    k = chosen_slot(prepared, fit)
-    attached = attach_effects(prepared.holdout, fit, 4)
+    k = chosen_slot(prepared, fit, unseen_week=unseen_week)
+    attached = attach_effects(prepared.holdout, fit, 4, slot=k or 0)
     if k is None:
         values = [F.lit(None).cast("double")] * 5
     else:
         bi = F.expr(f"((_sum_r - _n_i * {double_sql(fit.mu)}) / (_n_i + {double_sql(fit.grid.lambdas[k])}))")
-        values = [bi, F.col("_bu")[k], F.col("_bg")[k], F.col("_bw")[k], prediction(fit, k, 4)]
+        bw = F.coalesce(F.col("_bw")[0], F.lit(0.0)) if unseen_week == "zero" else F.col("_bw")[0]
+        values = [bi, F.col("_bu")[0], F.col("_bg")[0], bw, prediction(fit, k, 4, unseen_week)]
     names = ["bi", "bu", "bg", "bw", "prediction"]
     return attached.select(
         "user_id", "item_id", "rating", "ts", "week", *[v.alias(n) for v, n in zip(values, names)]
     )
 
 
+def holdout_predictions_unseen_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout predictions in which an unseen week adds nothing, so that none is missing."""
+    return holdout_predictions(spark, folder, unseen_week="zero")
+
+
 # Reference SQL (DuckDB): the plain (λ = 0) sequential effects written out
 # stage by stage over the prepared split. ``shrunk_items`` holds bi at λ = 3.
 PLAIN_EFFECTS_SQL = PREPARED_SPLIT_SQL + """
