@@ -25,7 +25,7 @@ from biasfit.sources.drops import (
     valid_rating_lines,
 )
 from biasfit.sources.ratings import read_ratings
-from biasfit.workspace import materialize, table_path
+from biasfit.workspace import materialize, scratch_path, table_path
 
 LINE_COLUMNS = ["file_name", "line_no", "arrived_at", "user_id", "item_id", "rating", "ts", "problem"]
 ARCHIVE_COLUMNS = ["archive_id", "line_no", "user_id", "item_id", "rating", "ts", "title", "genres"]
@@ -49,25 +49,33 @@ def ingest_rating_drops(spark: SparkSession, folder: str, output: str | None = N
     """Batch merge of received files into the history: validate, drop
     re-deliveries, upsert by user and film.
 
-    With ``output``, writes ``quarantine`` and ``ratings`` (the merged table) there.
+    Writes ``quarantine`` and ``ratings`` (the merged table) below the new folder
+    ``output``, or below a scratch folder.
     """
+    output = output or scratch_path(spark, "rating-intake")
     parsed = received_lines(spark, folder)
     history = read_ratings(spark, table_path(folder, "ratings"))
     merged = upsert_ratings(history, valid_rating_lines(parsed))
-    if output:
-        bad_lines(parsed).write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
-        merged.write.mode("overwrite").parquet(os.path.join(output, "ratings"))
-        return spark.read.parquet(os.path.join(output, "ratings"))
-    return merged
+    materialize(bad_lines(parsed), "quarantine", os.path.join(output, "quarantine"))
+    return materialize(merged, "ratings", os.path.join(output, "ratings"))
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "archives"))
 
 
-def read_zip_member(spark: SparkSession, folder: str, member: str = "ratings.dat") -> DataFrame:
-    """Lines of the named member of every readable zip archive."""
-    return zips.member_lines(zips.scan_members(_archives(spark, folder), (member,)))
+def read_zip_member(
+    spark: SparkSession, folder: str, member: str = "ratings.dat", output: str | None = None
+) -> DataFrame:
+    """Lines of the named member of every readable zip archive.
+
+    Archives are unzipped once. Those that could not be read are reported in a
+    table ``unreadable`` below the new folder ``output``, or a scratch folder.
+    """
+    output = output or scratch_path(spark, "zip-members")
+    scanned = materialize(zips.scan_members(_archives(spark, folder), (member,)), "scanned", os.path.join(output, "scanned"))
+    materialize(zips.unreadable(scanned), "unreadable", os.path.join(output, "unreadable"))
+    return zips.member_lines(scanned)
 
 
 def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +88,10 @@ def ingest_archives(spark: SparkSession, folder: str, output: str | None = None)
     """Whole archive intake: typed ratings with titles from their own archive.
 
     Each archive is unzipped once; the lines are written and read back, then
-    parsed and joined in Spark. With ``output``, writes ``ratings``,
-    ``quarantine`` (invalid ratings lines) and ``unreadable`` there.
+    parsed and joined in Spark. Writes ``ratings``, ``quarantine`` (invalid ratings
+    lines) and ``unreadable`` below the new folder ``output``, or a scratch folder.
     """
+    output = output or scratch_path(spark, "archive-intake")
     scanned = materialize(zips.scan_members(_archives(spark, folder), ("ratings.dat", "movies.dat")), "zip_lines")
     lines = zips.member_lines(scanned)
     base = F.element_at(F.split(F.col("member"), "/"), -1)
@@ -90,14 +99,10 @@ def ingest_archives(spark: SparkSession, folder: str, output: str | None = None)
     catalog = zips.archive_catalog(lines.where(base == "movies.dat"))
     valid = parsed.where(F.col("problem").isNull())
     result = valid.join(catalog, ["archive_id", "item_id"], "left").select(*ARCHIVE_COLUMNS)
-    if output:
-        result.write.mode("overwrite").parquet(os.path.join(output, "ratings"))
-        parsed.where(F.col("problem").isNotNull()).select(
-            "archive_id", "member", "line_no", "line", "problem"
-        ).write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
-        zips.unreadable(scanned).write.mode("overwrite").parquet(os.path.join(output, "unreadable"))
-        return spark.read.parquet(os.path.join(output, "ratings"))
-    return result
+    invalid = parsed.where(F.col("problem").isNotNull()).select("archive_id", "member", "line_no", "line", "problem")
+    materialize(invalid, "quarantine", os.path.join(output, "quarantine"))
+    materialize(zips.unreadable(scanned), "unreadable", os.path.join(output, "unreadable"))
+    return materialize(result, "ratings", os.path.join(output, "ratings"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) that

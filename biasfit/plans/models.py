@@ -212,13 +212,9 @@ def comparison(prepared: Prepared, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The results table of the ten models, in their fixed order; written to
-    ``output`` when given."""
-    table = comparison(prepare(spark, folder))
-    if output:
-        table.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return table
+    """The results table of the ten models, in their fixed order. It is written,
+    to the new folder ``output`` if given."""
+    return materialize(comparison(prepare(spark, folder)), "model-comparison", output)
 
 
 def inner_tuned(prepared: Prepared, grid: Grid = DEFAULT_GRID) -> DataFrame:
