@@ -5,12 +5,11 @@ order the files appear. Every micro-batch goes through one ``foreachBatch``
 step that:
 
 1. validates the lines (:func:`biasfit.sources.drops.read_rating_lines`);
-2. keeps only the first copy of each received file. A registry holds the
-   first ``arrived_at`` of every file name seen so far; a line is kept when
-   its ``arrived_at`` equals its file's first arrival, so re-deliveries (same
-   name, later arrival) add nothing while a copy split over several batches
-   is kept whole. The registry is keyed by file, not by line, so it stays
-   small;
+2. keeps each line of a received file once, whichever copy is read first. A
+   registry records when every file of a batch arrived. Only lines of files
+   that an earlier batch held as well are compared with the stored lines. The
+   arrival of a line is the earliest its file has in the registry, so it is
+   right however copies are ordered;
 3. appends valid lines to the ``lines`` table and invalid ones to
    ``quarantine``;
 4. updates running tables: rows per review week, rating sum and count per
@@ -35,11 +34,13 @@ from pyspark.sql.streaming import StreamingQuery
 from biasfit.functions.dates import week_of_epoch
 from biasfit.sources.drops import DROP_SCHEMA, read_rating_lines
 from biasfit.sources.ratings import read_ratings
-from biasfit.workspace import broadcast_if_small, scratch_path, table_path
+from biasfit.workspace import scratch_path, table_path
 
 LINE_COLUMNS = ["file_name", "line_no", "arrived_at", "user_id", "item_id", "rating", "ts"]
 SHRINKAGE = 3.0
 SEED_VERSION = -1
+# A backlog is taken in steps of so many files, so that no batch grows without bound.
+FILES_PER_BATCH = 1000
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -65,7 +66,7 @@ class DropIntake:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str, history: DataFrame | None = None,
-                 pattern: str = "*.parquet", files_per_batch: int | None = None):
+                 pattern: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root.rstrip("/")
@@ -117,17 +118,17 @@ class DropIntake:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = read_rating_lines(batch)
         files = parsed.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
+        self._write_batch(files, "registry", batch_id)
+        kept = parsed.dropDuplicates(["file_name", "line_no"])
         known = self._registry_before(batch_id)
         if known is not None:
-            files = files.join(known.select("file_name"), "file_name", "left_anti")
-        self._write_batch(files, "registry", batch_id)
-        accepted = (
-            self.spark.read.parquet(self.path("registry"))
-            .where(F.col("batch") <= batch_id)
-            .select("file_name", F.col("first_arrival").alias("_accept"))
-        )
-        kept = parsed.join(broadcast_if_small(accepted), "file_name").where(F.col("arrived_at") == F.col("_accept"))
-        kept = kept.dropDuplicates(["file_name", "line_no"])
+            again = known.join(self.spark.read.parquet(f"{self.path('registry')}/batch={batch_id}"), "file_name", "left_semi")
+            again = again.select("file_name").distinct()
+            stored = [
+                self.spark.read.parquet(self.path(name)).where(F.col("batch") < batch_id).select("file_name", "line_no")
+                for name in ("lines", "quarantine")
+            ]
+            kept = kept.join(stored[0].unionByName(stored[1]).join(again, "file_name"), ["file_name", "line_no"], "left_anti")
         self._write_batch(kept.where(F.col("problem").isNull()).select(*LINE_COLUMNS), "lines", batch_id)
         self._write_batch(
             kept.where(F.col("problem").isNotNull()).select("file_name", "line_no", "arrived_at", "line", "problem"),
@@ -162,8 +163,7 @@ class DropIntake:
         """Starts the stream (by default it processes what is there and stops)."""
         self.seed()
         reader = self.spark.readStream.schema(DROP_SCHEMA).option("pathGlobFilter", self.pattern)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         stream = reader.parquet(self.source_dir)
         writer = (
             stream.writeStream.foreachBatch(self.process)
@@ -182,10 +182,13 @@ class DropIntake:
         return self._all_batches("lines").select(*LINE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._all_batches("quarantine").drop("batch")
+        return self._all_batches("quarantine").select("file_name", "line_no", "arrived_at", "line", "problem")
 
     def _all_batches(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The lines of all batches, each with the first arrival of its file."""
+        registry = self.spark.read.parquet(self.path("registry"))
+        arrivals = registry.groupBy("file_name").agg(F.min("first_arrival").alias("arrived_at"))
+        return self.spark.read.parquet(self.path(name)).drop("arrived_at").join(arrivals, "file_name")
 
     def latest(self, name: str) -> DataFrame | None:
         done = _versions(self.spark, self.path(name))
@@ -203,15 +206,20 @@ def effects_from_stats(stats: DataFrame, lam: float = SHRINKAGE) -> DataFrame:
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def _intake(spark: SparkSession, folder: str, root: str | None, with_history: bool) -> DropIntake:
+    """An intake of the table ``rating_drops``, be it one file or a folder of part files."""
     history = read_ratings(spark, table_path(folder, "ratings")) if with_history else None
-    return DropIntake(
-        spark,
-        folder,
-        root or scratch_path(spark, "drop_intake"),
-        history=history,
-        pattern=os.path.basename(table_path(folder, "rating_drops")),
-    )
+    table = table_path(folder, "rating_drops")
+    root = root or scratch_path(spark, "drop_intake")
+    if _is_folder(spark, table):
+        return DropIntake(spark, table, root, history=history)
+    # The file source reads folders, so a single file is picked from its folder by name.
+    return DropIntake(spark, folder, root, history=history, pattern=os.path.basename(table))
 
 
 def stream_rating_drops(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
