@@ -1,9 +1,7 @@
 """Leaderboards and rankings.
 
 ``top_n`` keeps ties, like ranking by ``rank()``: a row's rank is one plus the
-number of rows strictly ahead of it. With a small ``n`` Spark plans a partial
-``WindowGroupLimit`` in every task, so only about ``n`` rows per task reach the
-final single-partition step.
+number of rows strictly ahead of it.
 
 ``global_rank`` ranks every row with no limit. It never sorts all rows in one
 task: rows are first reduced to distinct values with counts, values are cut
@@ -19,17 +17,31 @@ from pyspark.sql import functions as F
 RANK_BUCKETS = 512
 
 
+def order_of(value: str, descending: bool) -> Column:
+    return F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+
+
 def top_n(df: DataFrame, value: str, n: int, descending: bool = True, rank_col: str = "rank") -> DataFrame:
-    """Rows whose rank by ``value`` is at most ``n``; ties kept, nulls last."""
-    order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    ranked = df.withColumn(rank_col, F.rank().over(Window.orderBy(order)))
-    return ranked.where(F.col(rank_col) <= n)
+    """Rows whose rank by ``value`` is at most ``n``; ties kept, nulls last.
+
+    However many rows tie, only the ``n`` first distinct values and their counts
+    meet in one task; the rows are then picked by value where they are.
+    """
+    values = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    ahead = Window.orderBy(order_of("_value", descending)).rowsBetween(Window.unboundedPreceding, -1)
+    first = (
+        values.orderBy(order_of("_value", descending))
+        .limit(n)
+        .withColumn(rank_col, (F.coalesce(F.sum("_rows").over(ahead), F.lit(0)) + 1).cast("int"))
+        .where(F.col(rank_col) <= n)
+        .drop("_rows")
+    )
+    return df.join(F.broadcast(first), df[value].eqNullSafe(first["_value"])).drop("_value")
 
 
 def rank_within(df: DataFrame, value: str, descending: bool = False, rank_col: str = "rank") -> DataFrame:
     """Adds a rank over a bounded set of rows (such as a leaderboard's rows)."""
-    order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    return df.withColumn(rank_col, F.rank().over(Window.orderBy(order)))
+    return df.withColumn(rank_col, F.rank().over(Window.orderBy(order_of(value, descending))))
 
 
 def global_rank(df: DataFrame, key: Column, descending: bool = True, rank_col: str = "rank") -> DataFrame:
