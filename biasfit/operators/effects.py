@@ -30,6 +30,7 @@ only when their row counts are proven small enough to broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,6 +206,42 @@ def fit_sweep(
     return fit
 
 
+def fit_added(train: DataFrame, fit: SweepFit, keys: dict[str, Column]) -> DataFrame:
+    """``effect, key, n, value``: effects on further keys, each fitted after the four of ``fit``.
+
+    ``keys`` maps the name of an effect to its key, an expression over ``train``;
+    null is a key of its own. Keys are returned as text, and ``value`` has a slot
+    per grid value. The added effects do not see each other.
+
+    As in the later stages of the sweep, the grid is evaluated on counts: each
+    of the four effects is summed over (key, film), (key, user), (key, genres)
+    and (key, week) counts.
+    """
+    slots = range(len(fit.grid))
+    own = F.array(*[F.struct(F.lit(name).alias("effect"), key.cast("string").alias("key")) for name, key in keys.items()])
+    rows = train.select("rating", *KEY_OF.values(), F.inline(own))
+    sums = []
+    for stage, key in KEY_OF.items():
+        counts = rows.groupBy("effect", "key", F.col(key).alias("_key")).agg(
+            F.sum("rating").alias("_r"), F.count(F.lit(1)).alias("_c")
+        )
+        if stage == "item":
+            table, values = fit.items.select(F.col(key).alias("_id"), "sum_r", "n"), [item_effect_sql(fit.mu, lam) for lam in fit.grid.lambdas]
+        else:
+            table, values = fit.table(stage).select(F.col(key).alias("_id"), F.col(EFFECT_COLUMN[stage]).alias("_b")), [f"_b[{k}]" for k in slots]
+        # Users are many; the other tables are broadcast when proven small.
+        table = table if stage == "user" else broadcast_if_small(table)
+        # Ratings are counted once, with the films.
+        base = [F.sum(F.col(c) if stage == "item" else F.lit(0)).cast(t).alias(a) for c, t, a in (("_r", "double", "_sr"), ("_c", "bigint", "_n"))]
+        joined = counts.join(table, counts["_key"].eqNullSafe(table["_id"]))
+        sums.append(joined.groupBy("effect", "key").agg(*base, *_sums([f"_c * {v}" for v in values], "_t")))
+    total = reduce(DataFrame.unionByName, sums).groupBy("effect", "key").agg(
+        F.sum("_sr").alias("_sr"), F.sum("_n").alias("_n"), *_sums([f"_t{k}" for k in slots], "_t")
+    )
+    shrunk = _shrink(fit.grid.lambdas, fit.mu, [f"_t{k}" for k in slots], "value")
+    return materialize(total.select("effect", "key", F.col("_n").alias("n"), shrunk), "added-effects")
+
+
 def effects_long(fit: SweepFit, grid_size: int | None = None) -> DataFrame:
     """All effects as rows ``effect, item_id, user_id, genres, week, k, lambda, value``.
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biasfit.workspace import materialize
+
 RANK_BUCKETS = 512
 
 
@@ -44,6 +46,21 @@ def rank_within(df: DataFrame, value: str, descending: bool = False, rank_col: s
     return df.withColumn(rank_col, F.rank().over(Window.orderBy(order_of(value, descending))))
 
 
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with ``name``: 1, 2, … in an ``order`` that no two rows share.
+
+    Rows are sorted in ranges, each in its own task, and numbered on from the
+    sizes of the ranges before theirs.
+    """
+    in_range = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranges = df.orderBy(*order).select("*", F.spark_partition_id().alias("_range"), in_range.alias("_at"))
+    ranges = materialize(ranges, "sorted")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    firsts = sizes.select("_range", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).alias("_first"))
+    return ranges.join(F.broadcast(firsts), "_range").withColumn(name, F.col("_first") + F.col("_at")).drop("_range", "_at", "_first")
+
+
 def global_rank(df: DataFrame, key: Column, descending: bool = True, rank_col: str = "rank") -> DataFrame:
     """Adds ``rank_col`` = 1 + the number of rows whose ``key`` is strictly ahead.
 

@@ -13,6 +13,8 @@ inside each task before a shuffle of ``tasks × slots`` rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,35 @@ def prediction(fit: SweepFit, k: int, stages: int, unseen_week: str = "null") ->
     return F.expr(prediction_sql(fit, stages, "0", unseen_week).replace("_lam", lam))
 
 
+def slot_errors(
+    attached: DataFrame, lambdas: tuple[float, ...], predictions: dict, name: str, label: str = "rating"
+) -> DataFrame:
+    """``<name>, k, lambda, rmse, scored, unscored`` for each of ``predictions`` at each of ``lambdas``.
+
+    ``predictions`` maps what a model is called to its prediction, as SQL text
+    over ``attached``, ``_k`` and ``_lam``.
+    """
+    lam_list = "array(" + ", ".join(double_sql(v) for v in lambdas) + ")"
+    paired = attached.select("*", F.expr(f"posexplode({lam_list}) AS (_k, _lam)"))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, pred in enumerate(predictions.values()):
+        aggs.append(F.expr(f"count(CASE WHEN {pred} IS NULL THEN 1 END) AS _unscored{i}"))
+        aggs.append(F.expr(f"sum(({pred} - {label}) * ({pred} - {label})) AS _sse{i}"))
+    totals = paired.groupBy("_k", "_lam").agg(*aggs)
+    parts = [
+        totals.select(
+            F.lit(model).alias(name),
+            F.col("_k").cast("int").alias("k"),
+            F.col("_lam").alias("lambda"),
+            F.expr(f"CASE WHEN _unscored{i} = 0 AND _rows > 0 THEN sqrt(_sse{i} / _rows) END").alias("rmse"),
+            (F.col("_rows") - F.col(f"_unscored{i}")).alias("scored"),
+            F.col(f"_unscored{i}").alias("unscored"),
+        )
+        for i, model in enumerate(predictions)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def grid_errors(
     frame: DataFrame,
     fit: SweepFit,
@@ -96,31 +127,28 @@ def grid_errors(
     grow with the grid and the only shuffle carries ``tasks × slots`` rows.
     """
     size = slots if slots is not None else len(fit.grid)
-    lam_list = "array(" + ", ".join(double_sql(v) for v in fit.grid.lambdas[:size]) + ")"
-    attached = attach_effects(frame, fit, max(models))
-    paired = attached.select("*", F.expr(f"posexplode({lam_list}) AS (_k, _lam)"))
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for m in models:
-        pred = prediction_sql(fit, m, "_k", unseen_week)
-        aggs.append(F.expr(f"count(CASE WHEN {pred} IS NULL THEN 1 END) AS _unscored{m}"))
-        aggs.append(F.expr(f"sum(({pred} - {label}) * ({pred} - {label})) AS _sse{m}"))
-    totals = paired.groupBy("_k", "_lam").agg(*aggs)
-    parts = []
-    for m in models:
-        parts.append(
-            totals.select(
-                F.lit(m).alias("stages"),
-                F.col("_k").cast("int").alias("k"),
-                F.col("_lam").alias("lambda"),
-                F.expr(f"CASE WHEN _unscored{m} = 0 AND _rows > 0 THEN sqrt(_sse{m} / _rows) END").alias("rmse"),
-                (F.col("_rows") - F.col(f"_unscored{m}")).alias("scored"),
-                F.col(f"_unscored{m}").alias("unscored"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    predictions = {m: prediction_sql(fit, m, "_k", unseen_week) for m in models}
+    return slot_errors(attach_effects(frame, fit, max(models)), fit.grid.lambdas[:size], predictions, "stages", label)
+
+
+def added_effect_errors(
+    frame: DataFrame, fit: SweepFit, keys: dict[str, Column], added: DataFrame, slots: int | None = None
+) -> DataFrame:
+    """``effect, k, lambda, rmse, scored, unscored``: the four-effect model alone
+    (``none``) and with each of the effects that ``fit_added`` returned.
+
+    Weeks and added keys without training rows add nothing.
+    """
+    attached = attach_effects(frame, fit, 4)
+    base = prediction_sql(fit, 4, "_k", unseen_week="zero")
+    predictions = {"none": base}
+    for i, (name, key) in enumerate(keys.items()):
+        table = added.where(F.col("effect") == name).select(F.col("key").alias("_key"), F.col("value").alias(f"_added{i}"))
+        attached = attached.withColumn("_own", key.cast("string"))
+        same = attached["_own"].eqNullSafe(table["_key"])
+        attached = attached.join(broadcast_if_small(table), same, "left").drop("_key", "_own")
+        predictions[name] = f"({base} + coalesce(_added{i}[_k], 0D))"
+    return slot_errors(attached, fit.grid.lambdas[: slots or len(fit.grid)], predictions, "effect")
 
 
 def mean_error(frame: DataFrame, mu: float, label: str = "rating") -> DataFrame:
