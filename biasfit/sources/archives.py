@@ -10,10 +10,10 @@ read, give no lines and are reported instead.
 from __future__ import annotations
 
 import io
-import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,6 +31,7 @@ from biasfit.functions.text import (
 from biasfit.sources.catalog import catalog_fields
 
 LINES_PER_BATCH = 50_000
+CHARS_PER_READ = 1 << 20
 
 MEMBER_LINE_SCHEMA = T.StructType(
     [
@@ -43,43 +44,41 @@ MEMBER_LINE_SCHEMA = T.StructType(
     ]
 )
 
-_LINE_END = re.compile(r"\r\n|\n|\r")
-
 # The reader runs in Python workers; shipping this module with the task means
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def split_lines(text: str) -> list[str]:
-    """Lines split on LF, CRLF or CR; a final line end starts no extra line."""
-    if text == "":
-        return []
-    pieces = _LINE_END.split(text)
-    if pieces[-1] == "":
-        pieces.pop()
-    return pieces
+def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOWrapper:
+    """The member as a stream of text in which LF, CRLF and CR all end a line."""
+    return io.TextIOWrapper(archive.open(member), encoding="utf-8", newline=None)
+
 
+def _read_archive(content: bytes, names: frozenset[str]) -> Iterator[tuple[str | None, int | None, list[str | None], str | None]]:
+    """``member, number of the first line, lines, error`` for a few lines at a time.
 
-def _member_lines(archive_id: int, path: str, content: bytes, names: frozenset[str]) -> Iterator[dict]:
+    A member is read through once before its first line is given, since damage
+    may show only at its end; it is never held in memory as a whole.
+    """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [i for i in archive.infolist() if not i.is_dir()]
+        members = [m for m in archive.infolist() if not m.is_dir() and m.filename.rsplit("/", 1)[-1] in names]
     except Exception as exc:  # any failure to open means the archive is unreadable
-        yield {"archive_id": archive_id, "path": path, "member": None, "line_no": None,
-               "line": None, "error": f"unreadable archive: {type(exc).__name__}: {exc}"}
+        yield None, None, [None], f"unreadable archive: {type(exc).__name__}: {exc}"
         return
-    for info in entries:
-        if info.filename.rsplit("/", 1)[-1] not in names:
-            continue
+    for member in members:
         try:
-            text = archive.read(info).decode("utf-8")
+            with _open_text(archive, member) as text:
+                while text.read(CHARS_PER_READ):
+                    pass
         except Exception as exc:  # truncated data, bad CRC or bad UTF-8
-            yield {"archive_id": archive_id, "path": path, "member": info.filename, "line_no": None,
-                   "line": None, "error": f"unreadable member: {type(exc).__name__}: {exc}"}
+            yield member.filename, None, [None], f"unreadable member: {type(exc).__name__}: {exc}"
             continue
-        for no, line in enumerate(split_lines(text), start=1):
-            yield {"archive_id": archive_id, "path": path, "member": info.filename, "line_no": no,
-                   "line": line, "error": None}
+        with _open_text(archive, member) as text:
+            first = 1
+            while lines := [line.removesuffix("\n") for line in islice(text, LINES_PER_BATCH)]:
+                yield member.filename, first, lines, None
+                first += len(lines)
 
 
 def scan_members(archives: DataFrame, members: tuple[str, ...] = ("ratings.dat",)) -> DataFrame:
@@ -92,16 +91,20 @@ def scan_members(archives: DataFrame, members: tuple[str, ...] = ("ratings.dat",
     names = frozenset(members)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows: list[dict] = []
+        columns: dict[str, list] = {name: [] for name in MEMBER_LINE_SCHEMA.names}
         for batch in batches:
             for archive_id, path, content in zip(batch["archive_id"], batch["path"], batch["content"]):
-                for row in _member_lines(int(archive_id), path, bytes(content), names):
-                    rows.append(row)
-                    if len(rows) >= LINES_PER_BATCH:
-                        yield pd.DataFrame(rows, columns=MEMBER_LINE_SCHEMA.names)
-                        rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=MEMBER_LINE_SCHEMA.names)
+                for member, first, lines, error in _read_archive(bytes(content), names):
+                    n = len(lines)
+                    numbers = [None] if first is None else range(first, first + n)
+                    parts = ([int(archive_id)] * n, [path] * n, [member] * n, numbers, lines, [error] * n)
+                    for column, part in zip(columns.values(), parts):
+                        column.extend(part)
+                    if len(columns["line"]) >= LINES_PER_BATCH:
+                        yield pd.DataFrame(columns)
+                        columns = {name: [] for name in columns}
+        if columns["line"]:
+            yield pd.DataFrame(columns)
 
     return archives.select("archive_id", "path", "content").mapInPandas(read, MEMBER_LINE_SCHEMA)
 

@@ -48,6 +48,23 @@ def test_member_lines_and_line_ends(spark):
     assert bad == {4: "d.zip", 5: "e.zip"}
 
 
+def test_damage_late_in_a_member_leaves_no_lines(spark, monkeypatch):
+    monkeypatch.setattr(zips, "LINES_PER_BATCH", 1000)
+    lines = b"".join(b"%d::1::3::9\n" % n for n in range(1, 200_001))
+    # Made up for the test: text that stops being UTF-8 in its last line, and a flipped byte near the end of the data.
+    bad_text = make_zip({"data/ratings.dat": lines + b"\xff\n", "data/movies.dat": b"1::A (1990)::Drama\n"})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("data/ratings.dat", lines)
+    flipped = bytearray(buf.getvalue())
+    flipped[len(lines) - 5] ^= 1
+    rows = [(1, "a.zip", bad_text), (2, "b.zip", bytes(flipped)), (3, "c.zip", make_zip({"ratings.dat": lines}))]
+    scanned = zips.scan_members(spark.createDataFrame(rows, "archive_id bigint, path string, content binary"), ("ratings.dat", "movies.dat"))
+    found = zips.member_lines(scanned).groupBy("archive_id", "member").agg({"*": "count", "line_no": "max"}).collect()
+    assert {tuple(r) for r in found} == {(1, "data/movies.dat", 1, 1), (3, "ratings.dat", 200_000, 200_000)}
+    assert sorted((r["archive_id"], r["member"]) for r in zips.unreadable(scanned).collect()) == [(1, "data/ratings.dat"), (2, "data/ratings.dat")]
+
+
 def test_parse_and_join_titles_within_archive(spark):
     scanned = zips.scan_members(archives_df(spark), ("ratings.dat", "movies.dat"))
     lines = zips.member_lines(scanned)
