@@ -26,6 +26,10 @@ MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS_PER_LINE = 10
 # A document is depleted if less than this share of its words is left.
 MIN_SHARE_LEFT = 0.3
+# Near copies share at least two of so many least hashes.
+HASHES_PER_SKETCH = 6
+# A line with fewer than three words is text of its own from this length on.
+MIN_CHARS_WITHOUT_SPACES = 20
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -72,9 +76,34 @@ def lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
 
 
+def normalised(line: Column) -> Column:
+    """A line's letters, without regard to case, white space, digits and punctuation."""
+    return F.lower(F.regexp_replace(line, r"[\s\d\p{Punct}]+", " "))
+
+
 def line_key(line: Column) -> Column:
-    """Hash of a line's letters, without regard to case, white space, digits and punctuation."""
-    return F.xxhash64(F.lower(F.regexp_replace(line, r"[\s\d\p{Punct}]+", " ")))
+    """Hash of the normalised line."""
+    return F.xxhash64(normalised(line))
+
+
+def least(hashes: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES_PER_SKETCH)
+
+
+def line_facts(line: Column) -> Column:
+    """``line`` (its key), ``chars`` and ``sketch``: the least hashes of the line's runs of three words.
+
+    A long line of fewer words, as in scripts without spaces, has its key as sketch; a short one has none.
+    """
+
+    def of_normalised(plain: Column) -> Column:
+        key = F.xxhash64(plain)
+        few = F.when(F.length(plain) >= MIN_CHARS_WITHOUT_SPACES, F.array(key)).otherwise(F.array().cast("array<bigint>"))
+        runs = let(words(plain), window_hashes)
+        sketch = let(runs, lambda hashes: F.when(F.size(hashes) > 0, least(hashes)).otherwise(few))
+        return F.struct(key.alias("line"), F.length(line).alias("chars"), sketch.alias("sketch"))
+
+    return let(normalised(line), of_normalised)
 
 
 def text_key(text: Column) -> Column:
@@ -82,11 +111,7 @@ def text_key(text: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Everything the rules need to know of each text, in one pass over ``docs(doc_id, host, text)``.
-
-    ``sketch`` is the least hash of the text's runs of three words. Edits rarely
-    change it, so near copies of a document mostly share it.
-    """
+    """Everything the rules need to know of each text, in one pass over ``docs(doc_id, host, text)``."""
     text = F.coalesce("text", F.lit(""))
 
     def of_words(found: Column) -> Column:
@@ -96,14 +121,13 @@ def measure(docs: DataFrame) -> DataFrame:
                 F.size(found).cast("bigint").alias("n_words"),
                 F.length(F.array_join(found, "")).cast("bigint").alias("word_chars"),
                 repeated_words(hashes).alias("n_repeat_words"),
-                F.array_min(hashes).alias("sketch"),
             ),
         )
 
     def of_lines(found: Column) -> Column:
         return F.struct(
             (F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
-            F.transform(found, lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars"))).alias("lines"),
+            F.transform(found, line_facts).alias("lines"),
         )
 
     measured = docs.select(
@@ -120,17 +144,60 @@ def measure(docs: DataFrame) -> DataFrame:
 def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
     """``host, line`` for lines in more than ``max_documents`` documents of a host.
 
-    Copies count as one document. A line that is frequent only because one
-    document circulates in many edits is content: at least half of the
-    documents with a common line must differ in their sketch.
+    Copies and near copies count as one document, so a line that is frequent only
+    because one document circulates in many edits is content. Pages with the same
+    menu are no near copies: they are compared by what they hold besides the lines
+    that many documents share.
     """
-    held = measured.select("host", "key", "sketch", F.explode_outer(F.array_distinct("lines.line")).alias("line"))
-    distinct = held.groupBy("host", "line", "sketch", "key").agg(F.lit(1).alias("one"))
-    by_sketch = distinct.groupBy("host", "line", "sketch").agg(F.count("*").alias("documents"))
-    by_line = by_sketch.groupBy("host", "line").agg(F.sum("documents").alias("documents"), F.count("*").alias("sketches"))
-    return by_line.where((F.col("documents") > max_documents) & (2 * F.col("sketches") >= F.col("documents"))).select(
-        "host", "line"
+    held = measured.select("host", "key", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    shared = materialize(
+        held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line"),
+        "shared-lines",
+    )
+    groups = near_copies(measured, shared)
+    by_group = groups.select("host", "group", F.explode("shared").alias("line")).distinct()
+    return by_group.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
+
+
+def near_copies(measured: DataFrame, shared: DataFrame) -> DataFrame:
+    """``host, key, shared, group`` for texts that hold lines of ``shared``; near copies mostly have one ``group``."""
+    lines = measured.select("host", F.explode("lines").alias("x")).select("host", "x.line", F.explode("x.sketch").alias("hash"))
+    hashes = materialize(lines.join(small_side(shared), ["host", "line"]).select("host", "hash").distinct(), "shared-hashes")
+    # An edit of a shared line is no text of its own either.
+    edits = lines.join(small_side(hashes), ["host", "hash"]).select("host", "line").distinct()
+    known = materialize(
+        edits.withColumn("is_shared", F.lit(False))
+        .unionByName(shared.withColumn("is_shared", F.lit(True)))
+        .groupBy("host", "line")
+        .agg(F.max("is_shared").alias("is_shared")),
+        "known-lines",
+    )
+    by_text = materialize(
+        measured.select("host", "key", F.explode("lines.line").alias("line"))
+        .join(small_side(known), ["host", "line"])
+        .groupBy("host", "key")
+        .agg(F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("is_shared"), F.col("line"))).alias("shared"))
+        .where(F.size("shared") > 0),
+        "texts-with-shared-lines",
+    )
+    own = least(F.flatten(F.filter("lines", lambda x: ~F.array_contains("known", x["line"]))["sketch"]))
+    sketch = let(own, lambda found: F.when(F.size(found) > 0, found).otherwise(least(F.flatten("lines.sketch"))))
+    # Two hashes together, since one run of words can be a phrase that unrelated texts use.
+    pairs = F.flatten(
+        F.transform("sketch", lambda x, i: F.transform(F.slice("sketch", i + 2, HASHES_PER_SKETCH), lambda y: F.xxhash64(x, y)))
+    )
+    marks = F.when(F.size("sketch") > 1, pairs).when(F.size("sketch") == 1, F.col("sketch")).otherwise(F.array("key.hash"))
+    marked = materialize(
+        measured.join(small_side(by_text), ["host", "key"])
+        .select("host", "key", sketch.alias("sketch"))
+        .select("host", "key", F.explode(marks).alias("mark"))
+        .distinct(),
+        "marked-texts",
     )
+    # Of a text's marks, the one that most texts have names its group.
+    times = marked.groupBy("host", "mark").agg(F.count("*").alias("n"))
+    named = marked.join(times, ["host", "mark"]).groupBy("host", "key").agg(F.max(F.struct("n", "mark")).alias("group"))
+    return by_text.select("host", "key", "shared").join(named, ["host", "key"])
 
 
 def verdicts(measured: DataFrame, max_documents: int, min_share_left: float) -> DataFrame:

@@ -48,6 +48,28 @@ def test_common_lines_and_depleted_documents(spark):
     assert kept[0] == rows[0][1].split("\n")[1] and kept[31] == rows[31][1] and kept[40] == rows[-30][1]
 
 
+def test_common_lines_are_found_among_near_copies_and_on_pages_with_little_else(spark):
+    rng = random.Random(7)
+
+    def prose(n: int) -> str:
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+
+    def edit(text: str) -> str:
+        at = rng.choice([i for i, x in enumerate(text) if x == " "])
+        return text[:at] + " " + prose(1) + text[at:]
+
+    menu, footer, article = prose(150), prose(12), "\n".join(prose(20) for _ in range(12))
+    rows = [(i, f"{menu}\n{prose(rng.choice([6, 90]))}", "menu") for i in range(60)]  # mostly menu
+    rows += [(100 + i, f"{prose(80)}\n{footer}", "mixed") for i in range(40)]
+    rows += [(200 + i, f"{edit(article)}\n{footer}", "mixed") for i in range(100)]  # one article in many edits
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in keep_good(docs).collect()}
+    for doc_id, text, source in rows:
+        content = [x for x in text.split("\n") if x not in (menu, footer)]
+        depleted = source == "menu" and len(content[0]) < 100
+        assert kept.get(doc_id) == (None if depleted else "\n".join(content))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = judge(docs).collect()
