@@ -4,8 +4,10 @@ Near copies are found with a segment-partition join. A line is cut into one
 segment more than the edits allowed, so a line within that distance keeps one
 segment whole. Segments are indexed with the length of their line; a line looks
 up only those substrings that can line up with a segment of a line of the same
-or a slightly smaller length. Lines that meet in the index are verified with a
-banded bit-parallel edit distance.
+or a slightly smaller length. Longer lines may differ in more edits. They also
+meet by the least hashes of their runs of three words, of which edits that leave
+most words whole leave some. Lines that meet in the index are verified with a
+bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biasfit.llm.quality import let, with_text
+from biasfit.llm.quality import let, window_hashes, with_text
 from biasfit.llm.sides import small_side
 from biasfit.workspace import materialize
 
@@ -27,6 +29,10 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 # Lines shorter than this are compared for equality only: two edits can change what they say.
 MIN_CHARS_FOR_EDITS = 40
+# Each so many characters beyond that allow one edit, where this gives more than the edits of short lines.
+CHARS_PER_EDIT = 10
+# Least hashes of runs of words by which a line is found that may differ in more edits.
+HASHES_PER_LINE = 6
 # Lines of one index entry that are verified in one piece of work.
 LINES_PER_BUCKET = 2000
 NO_ID = -(1 << 63)
@@ -55,6 +61,35 @@ def index_keys(line: Column, edits: int) -> Column:
     return F.array(*entries)
 
 
+def word_keys(line: Column, edits: int) -> Column:
+    """Entries like those of ``index_keys`` for lines that allow more than ``edits``."""
+    least = let(window_hashes(F.split(line, " ")), lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES_PER_LINE))
+    entries = F.transform(least, lambda x: F.struct(x.alias("key"), F.lit(True).alias("is_segment")))
+    return F.when(F.length(line) >= MIN_CHARS_FOR_EDITS + (edits + 1) * CHARS_PER_EDIT, entries).otherwise(F.slice(entries, 1, 0))
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Insertions, deletions and replacements between ``a`` and ``b``, a column of the table at a time.
+
+    Bits tell where a column of the table rises or falls by one from row to row.
+    """
+    if not a:
+        return len(b)
+    masks: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        masks[letter] = masks.get(letter, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    rises, falls, distance = every, 0, len(a)
+    for letter in b:
+        same = masks.get(letter, 0)
+        diagonal = (((same & rises) + rises ^ rises) | same | falls) & every
+        right_up, right_down = falls | every & ~(diagonal | rises), rises & diagonal
+        distance += bool(right_up & last) - bool(right_down & last)
+        right_up, right_down = (right_up << 1 | 1) & every, right_down << 1 & every
+        rises, falls = right_down | every & ~(diagonal | right_up), right_up & diagonal
+    return distance
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` with at most ``edits`` insertions, deletions and replacements.
 
@@ -68,6 +103,8 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     a, b = a[start:], b[start:]
     end = len(os.path.commonprefix((a[::-1], b[::-1])))
     a, b = a[: len(a) - end], b[: len(b) - end]
+    if edits > MAX_EDITS:
+        return edit_distance(a, b) <= edits
     width = (1 << 2 * edits + 1) - 1
     # Bit i + edits of a letter's mask: a[i] is that letter.
     masks: dict[str, int] = {}
@@ -96,28 +133,30 @@ def letter_counts(lines: list[str]) -> np.ndarray:
 
 
 def repeats_in_bucket(lines: list[str], is_segment: np.ndarray, edits: int) -> list[int]:
-    """Indexes of lines that have an earlier one within ``edits``; ``lines`` are in order."""
+    """Indexes of lines that have an earlier one within the edits that the shorter of both allows; ``lines`` are in order."""
     found = []
-    counts = letter_counts(lines) if len(lines) > 16 else None
+    lengths = np.array([len(x) for x in lines])
+    allowed = np.maximum(edits, (lengths - MIN_CHARS_FOR_EDITS) // CHARS_PER_EDIT)
+    counts = letter_counts(lines) if len(lines) > 16 or allowed.max() > edits else None
     for j in range(1, len(lines)):
-        earlier = range(j)
+        both = np.minimum(allowed[:j], allowed[j])
+        near = (np.abs(lengths[:j] - lengths[j]) <= both) & (is_segment[:j] | is_segment[j])
         if counts is not None:
             # An edit changes at most two counts by one.
-            near = np.abs(counts[:j] - counts[j]).sum(axis=1) <= 2 * edits
-            earlier = np.flatnonzero(near & (is_segment[:j] | is_segment[j])).tolist()
-        if any(within_edits(lines[i], lines[j], edits) for i in earlier):
+            near &= np.abs(counts[:j] - counts[j]).sum(axis=1) <= 2 * both
+        if any(within_edits(lines[i], lines[j], int(both[i])) for i in np.flatnonzero(near).tolist()):
             found.append(j)
     return found
 
 
 def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
-    """``line_hash`` of the lines that come after one within ``edits`` of them.
+    """``line_hash`` of the lines that come after a near copy: one within ``edits``, or more for long lines.
 
     ``lines`` has one row per place of a line: line_hash, line, doc, at.
     """
     long = lines.where(F.length("line") >= MIN_CHARS_FOR_EDITS)
     entries = (
-        long.select("line_hash", index_keys(F.col("line"), edits).alias("keys"))
+        long.select("line_hash", F.concat(index_keys(F.col("line"), edits), word_keys(F.col("line"), edits)).alias("keys"))
         .select("line_hash", F.explode_outer("keys").alias("entry"))
         .groupBy(F.col("entry.key").alias("key"), "line_hash")
         .agg(F.max("entry.is_segment").alias("is_segment"))
@@ -196,7 +235,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and without documents left with no word.
 
     Earlier means in a smaller ``doc_id``, or higher up in the same text. The
-    first of several equal or similar lines stays. All columns are kept;
+    first of several equal or similar lines stays. Similar lines differ in up to
+    ``edits``, or in one edit for every ten characters beyond 40 if that is more. All columns are kept;
     ``n_chars``, where there is one, follows the new text. Null texts, and texts
     that were blank before, stay as they are; a repeated row counts as the same
     document and is treated alike.

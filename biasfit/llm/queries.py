@@ -24,7 +24,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without lines that repeat earlier ones, exactly or up to two edits."""
+    """All documents without lines that repeat earlier ones, exactly or up to a few edits."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
 
 

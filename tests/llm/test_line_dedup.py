@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from biasfit.llm.line_dedup import remove_repeated_lines, within_edits
+from biasfit.llm.line_dedup import edit_distance, remove_repeated_lines, within_edits
 from tests.llm.odd import no_documents, odd_documents
 
 
@@ -32,6 +32,28 @@ def test_within_edits():
         assert within_edits(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
+def test_edit_distance():
+    rng = random.Random(5)
+    for _ in range(500):
+        a = "".join(rng.choice("abé") for _ in range(rng.randint(0, 90)))
+        b = edited(rng, a, rng.randint(0, 20))
+        assert edit_distance(a, b) == distance(a, b), (a, b)
+
+
+def test_long_lines_with_replaced_words(spark):
+    rng = random.Random(6)
+    docs = []
+    for i in range(0, 60, 2):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30)]
+        docs.append((i, " ".join(words)))
+        words[rng.randrange(30)] = "zzzzzz"
+        words[rng.randrange(30)] = "yyyyyy"
+        docs.append((i + 1, " ".join(words)))
+    docs.append((60, " ".join(["xxxxxx"] * 8 + docs[0][1].split()[8:])))  # too many edits
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(0, 61, 2))
+
+
 def test_equals_comparing_all_lines(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdef é") for _ in range(rng.randint(15, 60))) for _ in range(12)]
