@@ -25,8 +25,6 @@ from biasfit.llm.sides import small_side
 from biasfit.workspace import materialize
 
 MAX_EDITS = 2
-# Shorter lines, such as brackets or short headings, stay where they are.
-MIN_CHARS = 20
 # Lines shorter than this are compared for equality only: two edits can change what they say.
 MIN_CHARS_FOR_EDITS = 40
 # Each so many characters beyond that allow one edit, where this gives more than the edits of short lines.
@@ -216,7 +214,7 @@ def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
     lines = (
         docs.select("doc", F.split("text", "\n").alias("lines"))
         .select("doc", F.posexplode_outer("lines").alias("at", "line"))
-        .where(F.length("line") >= MIN_CHARS)
+        .where(F.col("line").rlike(r"\S"))
         .select("doc", "at", F.xxhash64("line").alias("line_hash"), "line")
     )
     places = lines.drop("line")
@@ -237,8 +235,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     Earlier means in a smaller ``doc_id``, or higher up in the same text. The
     first of several equal or similar lines stays. Similar lines differ in up to
     ``edits``, or in one edit for every ten characters beyond 40 if that is more. All columns are kept;
-    ``n_chars``, where there is one, follows the new text. Null texts, and texts
-    that were blank before, stay as they are; a repeated row counts as the same
+    ``n_chars``, where there is one, follows the new text. Blank
+    lines, which only set paragraphs apart, null texts and texts that were blank
+    before stay as they are; a repeated row counts as the same
     document and is treated alike.
     """
     doc = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text"))

@@ -54,6 +54,12 @@ def test_long_lines_with_replaced_words(spark):
     assert {r.doc_id for r in found} == set(range(0, 61, 2))
 
 
+def test_short_lines(spark):
+    docs = [(1, "Contents\n\nfirst"), (2, "Contents\n\nsecond\nfirst"), (3, "Content\n}\n}")]
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "Contents\n\nfirst", 2: "\nsecond", 3: "Content\n}"}
+
+
 def test_equals_comparing_all_lines(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdef é") for _ in range(rng.randint(15, 60))) for _ in range(12)]
@@ -63,7 +69,7 @@ def test_equals_comparing_all_lines(spark):
         left = []
         for line in text.split("\n"):
             near = [x for x in seen if line == x or min(len(line), len(x)) >= 40 and distance(line, x) <= 2]
-            if len(line) < 20 or not near:
+            if not near:
                 left.append(line)
             seen.append(line)
         if "".join(left).strip():
