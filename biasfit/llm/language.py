@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 LETTERS_PER_GRAM = 3
 SEED = 7
-# Labelled documents that the profiles are learned from, at most about this many.
-LEARNING_DOCUMENTS = 20_000
+# Labelled documents that the profile of one language is learned from, at most about this many.
+LEARNING_DOCUMENTS = 5_000
 # N-gram vectors that a task remembers; beyond it the memory is emptied.
 REMEMBERED_GRAMS = 100_000
 UNDETERMINED = "und"
@@ -91,12 +91,15 @@ class Encoder:
 def learn_profiles(docs: DataFrame, is_example: Column, at_most: int = LEARNING_DOCUMENTS) -> dict[str, np.ndarray]:
     """One unit vector per language from the labelled documents for which ``is_example`` holds.
 
-    Above about ``at_most`` examples, an even share of them is used, chosen by a
-    hash of their text. Each text counts alike, whatever its length.
+    Of a language with more than ``at_most`` examples, about that many are used,
+    chosen by a hash of their id and text; a rarer one is learned from all it has.
+    Each text counts alike, whatever its length.
     """
-    examples = docs.where(is_example & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    share = at_most / max(at_most, examples.count())
-    chosen = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    examples = docs.where(is_example & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    # One row per language, so it is small whatever the number of documents.
+    shares = examples.groupBy("lang").agg((at_most / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_000)) / 1_000_000_000
+    chosen = examples.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, sums = Encoder(), {}

@@ -26,6 +26,12 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_language_is_learned_beside_a_frequent_one(spark):
+    rows = [(i, f"kalo mitu {'ren' * (i % 7)} sha", "one") for i in range(3000)] + [(3000, "pfein schung örge", "two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(learn_profiles(docs, F.lit(True), at_most=20)) == {"one", "two"}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     profiles = learn_profiles(docs, F.lit(True))
