@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biasfit.llm import language, licenses, line_dedup, mixing, packing, quality, repeats, simhash, topk, warc
+from biasfit.llm import alignment, language, licenses, line_dedup, minhash, mixing, packing, quality, repeats, simhash, topk, warc
 from biasfit.workspace import read_table, scratch_path
 
 TOKENS_PER_SEQUENCE = 2048
@@ -76,3 +76,20 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors most similar to each query; every fiftieth vector is one."""
     return topk.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names, read once on the driver."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in each document."""
+    byte_level, pieces = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align(read_table(spark, folder, "documents"), byte_level.decode(), pieces)
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return minhash.similar_documents(read_table(spark, folder, "documents"), words_per_shingle=4, percent=80)
