@@ -6,8 +6,9 @@ segment whole. Segments are indexed with the length of their line; a line looks
 up only those substrings that can line up with a segment of a line of the same
 or a slightly smaller length. Longer lines may differ in more edits. They also
 meet by the least hashes of their runs of three words, of which edits that leave
-most words whole leave some. Lines that meet in the index are verified with a
-bit-parallel edit distance.
+most words whole leave some. Lines that meet are compared by length and letters
+first, and only the texts of those that are still alike are brought together, to
+be verified with a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biasfit.llm.minhash import in_parts
 from biasfit.llm.quality import let, window_hashes, with_text
 from biasfit.llm.sides import small_side
 from biasfit.workspace import materialize
@@ -30,9 +32,11 @@ MIN_CHARS_FOR_EDITS = 40
 # Each so many characters beyond that allow one edit, where this gives more than the edits of short lines.
 CHARS_PER_EDIT = 10
 # Least hashes of runs of words by which a line is found that may differ in more edits.
-HASHES_PER_LINE = 6
-# Lines of one index entry that are verified in one piece of work.
-LINES_PER_BUCKET = 2000
+HASHES_PER_LINE = 12
+# Lines of one index entry that are compared in one piece of work.
+LINES_PER_BLOCK = 2000
+# Numbers into which letters, and runs of three letters, are sorted to compare how often lines hold them.
+LETTER_CLASSES, RUN_CLASSES = 64, 1024
 NO_ID = -(1 << 63)
 
 
@@ -61,39 +65,19 @@ def index_keys(line: Column, edits: int) -> Column:
 
 def word_keys(line: Column, edits: int) -> Column:
     """Entries like those of ``index_keys`` for lines that allow more than ``edits``."""
-    least = let(window_hashes(F.split(line, " ")), lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES_PER_LINE))
+    hashes = let(F.split(line, " "), window_hashes)
+    least = let(hashes, lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES_PER_LINE))
     entries = F.transform(least, lambda x: F.struct(x.alias("key"), F.lit(True).alias("is_segment")))
     return F.when(F.length(line) >= MIN_CHARS_FOR_EDITS + (edits + 1) * CHARS_PER_EDIT, entries).otherwise(F.slice(entries, 1, 0))
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and replacements between ``a`` and ``b``, a column of the table at a time.
-
-    Bits tell where a column of the table rises or falls by one from row to row.
-    """
-    if not a:
-        return len(b)
-    masks: dict[str, int] = {}
-    for i, letter in enumerate(a):
-        masks[letter] = masks.get(letter, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
-    rises, falls, distance = every, 0, len(a)
-    for letter in b:
-        same = masks.get(letter, 0)
-        diagonal = (((same & rises) + rises ^ rises) | same | falls) & every
-        right_up, right_down = falls | every & ~(diagonal | rises), rises & diagonal
-        distance += bool(right_up & last) - bool(right_down & last)
-        right_up, right_down = (right_up << 1 | 1) & every, right_down << 1 & every
-        rises, falls = right_down | every & ~(diagonal | right_up), right_up & diagonal
-    return distance
-
-
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` with at most ``edits`` insertions, deletions and replacements.
 
-    One register per number of edits holds, as bits, which prefixes of ``a``
-    match what was read of ``b``. Only the ``2 * edits + 1`` prefixes near the
-    diagonal can still lead to a match, so a register is no wider than that.
+    The table of distances between their beginnings is worked out a column at a
+    time, and only ``edits`` rows to either side of the diagonal. Bits tell where a
+    column rises or falls by one from row to row. Distances never fall along a
+    diagonal, so the work ends as soon as the one that leads to the result exceeds ``edits``.
     """
     if abs(len(a) - len(b)) > edits:
         return False
@@ -101,112 +85,188 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     a, b = a[start:], b[start:]
     end = len(os.path.commonprefix((a[::-1], b[::-1])))
     a, b = a[: len(a) - end], b[: len(b) - end]
-    if edits > MAX_EDITS:
-        return edit_distance(a, b) <= edits
-    width = (1 << 2 * edits + 1) - 1
     # Bit i + edits of a letter's mask: a[i] is that letter.
     masks: dict[str, int] = {}
     for i, letter in enumerate(a):
         masks[letter] = masks.get(letter, 0) | 1 << i + edits
-    # Bit j of a register, after t letters of b: the prefix of a of length t - edits + j.
-    registers = [(1 << edits + k + 1) - (1 << edits) for k in range(edits + 1)]
+    lowest_row, band = 1 << 2 * edits, (1 << 2 * edits + 1) - 1
+    result = 1 << len(a) - len(b) + edits
+    distance = max(0, len(a) - len(b))
+    rises, falls = band >> edits + 1 << edits + 1, 0
     for t, letter in enumerate(b):
-        same = masks.get(letter, 0) >> t & width
-        before = registers[0]
-        registers[0] = before & same
-        for k in range(1, edits + 1):
-            here = registers[k]
-            registers[k] = (here & same | before >> 1 | before | registers[k - 1] << 1) & width
-            before = here
-        if not registers[edits]:
-            return False
-    return bool(registers[edits] >> len(a) - len(b) + edits & 1)
-
-
-def letter_counts(lines: list[str]) -> np.ndarray:
-    return np.array(
-        [np.bincount(np.frombuffer(x.encode("utf-32-le", "surrogatepass"), dtype="<u4") % 64, minlength=64) for x in lines],
-        dtype=np.int32,
+        same = masks.get(letter, 0) >> t & band
+        # The band moves down by one row with each column.
+        rises, falls = rises >> 1 | lowest_row, falls >> 1
+        level = ((same & rises) + rises ^ rises | same | falls) & band
+        if not level & result:
+            distance += 1
+            if distance > edits:
+                return False
+        right_up, right_down = (falls | band & ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (right_down | ~(level | right_up)) & band, level & right_up
+    return True
+
+
+def allowed_edits(n_chars: np.ndarray, edits: int) -> np.ndarray:
+    return np.maximum(edits, (n_chars - MIN_CHARS_FOR_EDITS) // CHARS_PER_EDIT)
+
+
+def letters_of(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+
+
+def letter_counts(line: str) -> np.ndarray:
+    return np.bincount(letters_of(line) % LETTER_CLASSES, minlength=LETTER_CLASSES)
+
+
+def run_counts(line: str) -> np.ndarray:
+    letters = letters_of(line).astype(np.uint64)
+    runs = (letters[:-2] * np.uint64(31) + letters[1:-1]) * np.uint64(31) + letters[2:]
+    return np.bincount((runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(54)).astype(np.int64), minlength=RUN_CLASSES)
+
+
+def alike(blocks: np.ndarray, n_chars: np.ndarray, letters: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``earlier, later, difference``: rows of one block whose lengths and letters allow them to be near copies.
+
+    ``blocks`` is sorted. All rows are compared with the next one, then with the one after it, and so on.
+    """
+    allowed = allowed_edits(n_chars, edits)
+    ends = np.searchsorted(blocks, blocks, side="right")
+    rows = np.arange(len(blocks))
+    for by in range(1, len(blocks)):
+        rows = rows[rows + by < ends[rows]]
+        if not len(rows):
+            return
+        both = np.minimum(allowed[rows], allowed[rows + by])
+        close = np.abs(n_chars[rows] - n_chars[rows + by]) <= both
+        earlier, both = rows[close], both[close]
+        difference = np.abs(letters[earlier] - letters[earlier + by]).sum(axis=1)
+        # An edit changes at most two counts by one.
+        near = difference <= 2 * both
+        yield earlier[near], earlier[near] + by, difference[near]
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, sorted by their first column, in tables that each end with the last row of a block."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            blocks = batch.column(0).to_numpy()
+            last = int(np.searchsorted(blocks, blocks[-1]))
+            if last or rest and rest[-1].column(0)[-1].as_py() != blocks[-1]:
+                yield pa.Table.from_batches([*rest, batch.slice(0, last)])
+                rest = []
+            rest.append(batch.slice(last))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def candidates(blocks: DataFrame, edits: int, nearest: bool) -> DataFrame:
+    """``later, earlier, difference`` for lines of a block that may be near copies.
+
+    With ``nearest``, each line is given the earlier one with the most similar
+    letters; else all of them, for the lines that are marked ``open``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_blocks(batches):
+            names, n_chars, is_open = (table[c].to_numpy() for c in ("node", "n_chars", "open"))
+            letters = np.frombuffer(b"".join(table["letters"].to_pylist()), dtype=np.uint16).reshape(-1, LETTER_CLASSES).astype(np.int32)
+            least = np.full(len(names), np.iinfo(np.int64).max)
+            best = np.full(len(names), -1)
+            for earlier, later, difference in alike(table["block"].to_numpy(), n_chars, letters, edits):
+                if nearest:
+                    closer = difference < least[later]
+                    best[later[closer]], least[later[closer]] = earlier[closer], difference[closer]
+                else:
+                    kept = is_open[later]
+                    yield pairs(names[later[kept]], names[earlier[kept]], difference[kept])
+            if nearest:
+                later = np.flatnonzero(best >= 0)
+                yield pairs(names[later], names[best[later]], least[later])
+
+    def pairs(later: np.ndarray, earlier: np.ndarray, difference: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(later), pa.array(earlier), pa.array(difference)], ["later", "earlier", "difference"])
+
+    ordered = blocks.repartition("block").sortWithinPartitions("block", "first", "node")
+    return ordered.select("block", "node", "n_chars", "letters", "open").mapInArrow(
+        run, "later bigint, earlier bigint, difference bigint"
     )
 
 
-def repeats_in_bucket(lines: list[str], is_segment: np.ndarray, edits: int) -> list[int]:
-    """Indexes of lines that have an earlier one within the edits that the shorter of both allows; ``lines`` are in order."""
-    found = []
-    lengths = np.array([len(x) for x in lines])
-    allowed = np.maximum(edits, (lengths - MIN_CHARS_FOR_EDITS) // CHARS_PER_EDIT)
-    counts = letter_counts(lines) if len(lines) > 16 or allowed.max() > edits else None
-    for j in range(1, len(lines)):
-        both = np.minimum(allowed[:j], allowed[j])
-        near = (np.abs(lengths[:j] - lengths[j]) <= both) & (is_segment[:j] | is_segment[j])
-        if counts is not None:
-            # An edit changes at most two counts by one.
-            near &= np.abs(counts[:j] - counts[j]).sum(axis=1) <= 2 * both
-        if any(within_edits(lines[i], lines[j], int(both[i])) for i in np.flatnonzero(near).tolist()):
-            found.append(j)
-    return found
+def verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``line_hash`` of the later lines of those ``pairs`` that are near copies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for later, a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                both = int(allowed_edits(np.array([min(len(a), len(b))]), edits)[0])
+                # An edit takes away three runs of three letters at most, and adds as many.
+                if np.abs(run_counts(a) - run_counts(b)).sum() <= 6 * both and within_edits(a, b, both):
+                    found.append(later)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line_hash"])
+
+    joined = pairs.join(texts.select(F.col("node").alias("earlier"), F.col("line").alias("a")), "earlier").join(
+        texts.select(F.col("node").alias("later"), F.col("line").alias("b")), "later"
+    )
+    return joined.select("later", "a", "b").mapInArrow(run, "line_hash bigint").distinct()
 
 
 def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """``line_hash`` of the lines that come after a near copy: one within ``edits``, or more for long lines.
 
-    ``lines`` has one row per place of a line: line_hash, line, doc, at.
+    ``lines`` has one row per place of a line: line_hash, line, doc, at. Nearly
+    every line that has a near copy has it in the earlier line with the most similar letters,
+    so that one is verified first; the others only for lines that are still open.
     """
     long = lines.where(F.length("line") >= MIN_CHARS_FOR_EDITS)
     entries = (
         long.select("line_hash", F.concat(index_keys(F.col("line"), edits), word_keys(F.col("line"), edits)).alias("keys"))
         .select("line_hash", F.explode_outer("keys").alias("entry"))
-        .groupBy(F.col("entry.key").alias("key"), "line_hash")
+        .groupBy(F.col("entry.key").alias("key"), F.col("line_hash").alias("node"))
         .agg(F.max("entry.is_segment").alias("is_segment"))
     )
     same_key = Window.partitionBy("key")
     met = materialize(
-        entries.withColumn("n", F.count("*").over(same_key))
+        entries.withColumn("size", F.count("*").over(same_key))
         .withColumn("indexed", F.max("is_segment").over(same_key))
-        .where("n > 1 and indexed")
-        .drop("indexed"),
+        .where("size > 1 and indexed")
+        .select("key", "node", "size"),
         "met-lines",
     )
-    asked = materialize(met.select("line_hash").distinct(), "asked-lines")
-    texts = (
+    asked = materialize(met.select(F.col("node").alias("line_hash")).distinct(), "asked-lines")
+    firsts = (
         long.join(small_side(asked), "line_hash")
-        .groupBy("line_hash")
+        .groupBy(F.col("line_hash").alias("node"))
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.min("line").alias("line"))
     )
-    # A key that very many lines share becomes several buckets, one for each pair of its parts.
-    parts = F.ceil(F.col("n") / LINES_PER_BUCKET).cast("int")
-    own, other = F.pmod("line_hash", "parts"), F.col("other")
-    buckets = (
-        met.withColumn("parts", parts)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("line_hash", "is_segment", F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("bucket"))
-        .join(texts, "line_hash")
-    )
+    texts = materialize(firsts, "met-texts")
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+    def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rest = yield from whole_buckets(batch if rest is None else pd.concat((rest, batch), ignore_index=True), False)
-        if rest is not None:
-            yield from whole_buckets(rest, True)
-
-    def whole_buckets(rows: pd.DataFrame, last: bool) -> Iterator[pd.DataFrame]:
-        """Verifies all buckets that end within ``rows`` and returns what is left."""
-        bucket = rows["bucket"].to_numpy()
-        edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist()]
-        if last:
-            edges.append(len(rows))
-        hashes, lines, is_segment = (rows[c].to_numpy() for c in ("line_hash", "line", "is_segment"))
-        found = []
-        for a, b in zip(edges, edges[1:]):
-            if b - a > 1:
-                found += [hashes[a + j] for j in repeats_in_bucket(list(lines[a:b]), is_segment[a:b].astype(bool), edits)]
-        if found:
-            yield pd.DataFrame({"line_hash": found})
-        return rows.iloc[edges[-1] :]
-
-    ordered = buckets.repartition("bucket").sortWithinPartitions("bucket", "first", "line_hash")
-    return ordered.select("bucket", "line_hash", "line", "is_segment").mapInPandas(verify, "line_hash bigint").distinct()
+            lines = batch.column(1).to_pylist()
+            # Counts beyond 16 bits are cut, which makes no two lines more different.
+            counts = [np.minimum(letter_counts(line), 65535).astype(np.uint16).tobytes() for line in lines]
+            sizes = pa.array([len(line) for line in lines], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(counts, pa.binary())], ["node", "n_chars", "letters"])
+
+    letters = texts.select("node", "line").mapInArrow(count_letters, "node bigint, n_chars bigint, letters binary")
+    facts = materialize(letters.join(texts.select("node", "first"), "node"), "met-letters")
+    sizes = materialize(met.select("key", "size").distinct(), "met-sizes")
+    blocks = in_parts(met.drop("size"), sizes, "key", LINES_PER_BLOCK).select("block", "node").join(facts, "node")
+
+    nearest = candidates(blocks.withColumn("open", F.lit(True)), edits, nearest=True)
+    nearest = materialize(
+        nearest.groupBy("later").agg(F.min(F.struct("difference", "earlier")).alias("x")).select("later", "x.earlier"), "nearest-lines"
+    )
+    found = materialize(verified(nearest, texts, edits), "near-copies")
+    still_open = nearest.join(found.withColumnRenamed("line_hash", "later"), "later", "left_anti").select(F.col("later").alias("node"))
+    still_open = materialize(still_open.withColumn("open", F.lit(True)), "open-lines")
+    marked = blocks.join(small_side(still_open), "node", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    others = candidates(marked, edits, nearest=False).select("later", "earlier").distinct()
+    rest = others.join(nearest, ["later", "earlier"], "left_anti")
+    return found.unionByName(verified(rest, texts, edits))
 
 
 def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from biasfit.llm.line_dedup import edit_distance, remove_repeated_lines, within_edits
+from biasfit.llm.line_dedup import CHARS_PER_EDIT, MIN_CHARS_FOR_EDITS, remove_repeated_lines, within_edits
 from tests.llm.odd import no_documents, odd_documents
 
 
@@ -32,12 +32,27 @@ def test_within_edits():
         assert within_edits(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
-def test_edit_distance():
+def test_within_many_edits():
     rng = random.Random(5)
-    for _ in range(500):
+    for _ in range(1000):
         a = "".join(rng.choice("abé") for _ in range(rng.randint(0, 90)))
         b = edited(rng, a, rng.randint(0, 20))
-        assert edit_distance(a, b) == distance(a, b), (a, b)
+        for edits in {distance(a, b), max(0, distance(a, b) - 1), 12}:
+            assert within_edits(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
+
+
+def test_finds_near_copies_with_all_edits_allowed(spark, small_dir):
+    rng = random.Random(7)
+    texts = [r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
+    lines = sorted({line for text in texts for line in text.split("\n") if 150 <= len(line) <= 600})[:400]
+    docs = []
+    for i, line in enumerate(lines):
+        letters = list(line)
+        for at in rng.sample(range(len(line)), (len(line) - MIN_CHARS_FOR_EDITS) // CHARS_PER_EDIT):
+            letters[at] = rng.choice("aeinst ")
+        docs += [(i, line), (10_000 + i, "".join(letters))]
+    left = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id >= 10000").count()
+    assert len(lines) > 200 and left <= 0.1 * len(lines)
 
 
 def test_long_lines_with_replaced_words(spark):
