@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biasfit.llm.minhash import in_parts
-from biasfit.llm.quality import let, window_hashes, with_text
+from biasfit.llm.quality import let, with_text
 from biasfit.llm.sides import small_side
 from biasfit.workspace import materialize
 
@@ -40,35 +42,51 @@ LETTER_CLASSES, RUN_CLASSES = 64, 1024
 NO_ID = -(1 << 63)
 
 
-def index_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: str, edits: int) -> Iterator[tuple[int, bool]]:
     """``key, is_segment`` for the line's own segments and the substrings that it looks up."""
     parts = edits + 1
-    entries = []
     for shorter in range(parts):
-        length = F.length(line) - shorter
-        base, longer = F.floor(length / parts).cast("int"), length % parts
+        length = len(line) - shorter
+        base, longer = divmod(length, parts)
         for i in range(parts):
             # The last ``longer`` segments have one character more.
-            size = base + F.when(F.lit(i) >= parts - longer, 1).otherwise(0)
-            start = i * base + F.greatest(F.lit(0), i - (parts - longer)) + 1
+            size, start = base + (i >= parts - longer), i * base + max(0, i - (parts - longer))
             # A segment can move by the edits before it, and by those that must come after it.
-            first, last = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
-            for move in range(first, last + 1):
-                piece = F.substring(line, start + move, size)
-                entries.append(
-                    F.struct(
-                        F.xxhash64(length, F.lit(i), piece).alias("key"), F.lit(shorter == 0 and move == 0).alias("is_segment")
-                    )
-                )
-    return F.array(*entries)
+            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                piece = line[start + move : start + move + size]
+                yield hash_of(f"{length} {i} {piece}"), shorter == 0 and move == 0
 
 
-def word_keys(line: Column, edits: int) -> Column:
-    """Entries like those of ``index_keys`` for lines that allow more than ``edits``."""
-    hashes = let(F.split(line, " "), window_hashes)
-    least = let(hashes, lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES_PER_LINE))
-    entries = F.transform(least, lambda x: F.struct(x.alias("key"), F.lit(True).alias("is_segment")))
-    return F.when(F.length(line) >= MIN_CHARS_FOR_EDITS + (edits + 1) * CHARS_PER_EDIT, entries).otherwise(F.slice(entries, 1, 0))
+def word_keys(line: str) -> list[int]:
+    """The least hashes of the line's runs of three words."""
+    words = line.split(" ")
+    return nsmallest(HASHES_PER_LINE, {hash_of(" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))})
+
+
+def hash_of(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def index_entries(lines: DataFrame, edits: int) -> DataFrame:
+    """``key, node, is_segment``: where the lines of ``lines(line_hash, line)`` stand in the index, and what they look up there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, nodes, is_segment = [], [], []
+            for node, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own: dict[int, bool] = {}
+                for key, indexed in segment_keys(line, edits):
+                    own[key] = own.get(key, False) or indexed
+                if len(line) >= MIN_CHARS_FOR_EDITS + (edits + 1) * CHARS_PER_EDIT:
+                    own |= dict.fromkeys(word_keys(line), True)
+                keys += own
+                is_segment += own.values()
+                nodes += [node] * len(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(is_segment, pa.bool_())], ["key", "node", "is_segment"]
+            )
+
+    return lines.select("line_hash", "line").mapInArrow(run, "key bigint, node bigint, is_segment boolean")
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -161,37 +179,32 @@ def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def candidates(blocks: DataFrame, edits: int, nearest: bool) -> DataFrame:
-    """``later, earlier, difference`` for lines of a block that may be near copies.
+def letters_in(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["letters"].to_pylist()), dtype=np.uint16).reshape(-1, LETTER_CLASSES).astype(np.int32)
 
-    With ``nearest``, each line is given the earlier one with the most similar
-    letters; else all of them, for the lines that are marked ``open``.
-    """
+
+def nearest_candidates(blocks: DataFrame, edits: int) -> DataFrame:
+    """``later, earlier, difference``: for lines that may be near copies, the earlier one of their block with the most similar letters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
-            names, n_chars, is_open = (table[c].to_numpy() for c in ("node", "n_chars", "open"))
-            letters = np.frombuffer(b"".join(table["letters"].to_pylist()), dtype=np.uint16).reshape(-1, LETTER_CLASSES).astype(np.int32)
-            least = np.full(len(names), np.iinfo(np.int64).max)
-            best = np.full(len(names), -1)
-            for earlier, later, difference in alike(table["block"].to_numpy(), n_chars, letters, edits):
-                if nearest:
-                    closer = difference < least[later]
-                    best[later[closer]], least[later[closer]] = earlier[closer], difference[closer]
-                else:
-                    kept = is_open[later]
-                    yield pairs(names[later[kept]], names[earlier[kept]], difference[kept])
-            if nearest:
-                later = np.flatnonzero(best >= 0)
-                yield pairs(names[later], names[best[later]], least[later])
-
-    def pairs(later: np.ndarray, earlier: np.ndarray, difference: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(later), pa.array(earlier), pa.array(difference)], ["later", "earlier", "difference"])
+            names = table["node"].to_numpy()
+            least, best = np.full(len(names), np.iinfo(np.int64).max), np.full(len(names), -1)
+            for earlier, later, difference in alike(table["block"].to_numpy(), table["n_chars"].to_numpy(), letters_in(table), edits):
+                closer = difference < least[later]
+                best[later[closer]], least[later[closer]] = earlier[closer], difference[closer]
+            later = np.flatnonzero(best >= 0)
+            columns = [pa.array(names[later]), pa.array(names[best[later]]), pa.array(least[later])]
+            yield pa.RecordBatch.from_arrays(columns, ["later", "earlier", "difference"])
 
     ordered = blocks.repartition("block").sortWithinPartitions("block", "first", "node")
-    return ordered.select("block", "node", "n_chars", "letters", "open").mapInArrow(
-        run, "later bigint, earlier bigint, difference bigint"
-    )
+    return ordered.select("block", "node", "n_chars", "letters").mapInArrow(run, "later bigint, earlier bigint, difference bigint")
+
+
+def is_copy(a: str, b: str, edits: int) -> bool:
+    both = int(allowed_edits(np.array([min(len(a), len(b))]), edits)[0])
+    # An edit takes away three runs of three letters at most, and adds as many.
+    return np.abs(run_counts(a) - run_counts(b)).sum() <= 6 * both and within_edits(a, b, both)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
@@ -199,12 +212,7 @@ def verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for later, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-                both = int(allowed_edits(np.array([min(len(a), len(b))]), edits)[0])
-                # An edit takes away three runs of three letters at most, and adds as many.
-                if np.abs(run_counts(a) - run_counts(b)).sum() <= 6 * both and within_edits(a, b, both):
-                    found.append(later)
+            found = [later for later, a, b in zip(*(c.to_pylist() for c in batch.columns)) if is_copy(a, b, edits)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line_hash"])
 
     joined = pairs.join(texts.select(F.col("node").alias("earlier"), F.col("line").alias("a")), "earlier").join(
@@ -213,6 +221,54 @@ def verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return joined.select("later", "a", "b").mapInArrow(run, "line_hash bigint").distinct()
 
 
+def open_pairs(table: pa.Table, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``earlier, later``: rows of a block that may be near copies, where the later one is ``open``.
+
+    Lines can meet under several keys. They are paired under the least of them alone.
+    """
+    blocks, key, is_open = (table[c].to_numpy() for c in ("block", "key", "open"))
+    own = table["keys"].to_pylist()
+    width = max(map(len, own))
+    keys = np.array([k + [NO_ID] * (width - len(k)) for k in own])
+    for earlier, later, _ in alike(blocks, table["n_chars"].to_numpy(), letters_in(table), edits):
+        earlier, later = earlier[is_open[later]], later[is_open[later]]
+        met_before = np.zeros(len(later), dtype=bool)
+        for column in keys.T:
+            theirs = column[later]
+            met_before |= (theirs != NO_ID) & (theirs < key[later]) & (keys[earlier] == theirs[:, None]).any(axis=1)
+        yield earlier[~met_before], later[~met_before]
+
+
+def verified_in_blocks(blocks: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``line_hash`` of the ``open`` lines that are near copies of any earlier one of a block.
+
+    Only lines that may be part of such a pair are joined with their texts, and
+    the pairs are verified where the lines of the block are.
+    """
+
+    def find_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_blocks(batches):
+            needed = np.zeros(table.num_rows, dtype=bool)
+            for earlier, later in open_pairs(table, edits):
+                needed[earlier] = needed[later] = True
+            yield from table.filter(pa.array(needed)).to_batches()
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_blocks(batches):
+            names, lines, found = table["node"].to_numpy(), table["line"].to_pylist(), set()
+            for earlier, later in open_pairs(table, edits):
+                for i, j in zip(earlier.tolist(), later.tolist()):
+                    if j not in found and is_copy(lines[i], lines[j], edits):
+                        found.add(j)
+            yield pa.RecordBatch.from_arrays([pa.array(names[sorted(found)], pa.int64())], ["line_hash"])
+
+    columns = ["block", "key", "node", "n_chars", "letters", "keys", "open", "first"]
+    ordered = blocks.repartition("block").sortWithinPartitions("block", "first", "node").select(*columns)
+    members = materialize(ordered.mapInArrow(find_members, ordered.schema), "open-blocks")
+    placed = members.join(texts.select("node", "line"), "node").repartition("block").sortWithinPartitions("block", "first", "node")
+    return placed.select(*columns, "line").mapInArrow(verify, "line_hash bigint").distinct()
+
+
 def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """``line_hash`` of the lines that come after a near copy: one within ``edits``, or more for long lines.
 
@@ -221,12 +277,7 @@ def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     so that one is verified first; the others only for lines that are still open.
     """
     long = lines.where(F.length("line") >= MIN_CHARS_FOR_EDITS)
-    entries = (
-        long.select("line_hash", F.concat(index_keys(F.col("line"), edits), word_keys(F.col("line"), edits)).alias("keys"))
-        .select("line_hash", F.explode_outer("keys").alias("entry"))
-        .groupBy(F.col("entry.key").alias("key"), F.col("line_hash").alias("node"))
-        .agg(F.max("entry.is_segment").alias("is_segment"))
-    )
+    entries = index_entries(long, edits).groupBy("key", "node").agg(F.max("is_segment").alias("is_segment"))
     same_key = Window.partitionBy("key")
     met = materialize(
         entries.withColumn("size", F.count("*").over(same_key))
@@ -254,19 +305,16 @@ def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     letters = texts.select("node", "line").mapInArrow(count_letters, "node bigint, n_chars bigint, letters binary")
     facts = materialize(letters.join(texts.select("node", "first"), "node"), "met-letters")
     sizes = materialize(met.select("key", "size").distinct(), "met-sizes")
-    blocks = in_parts(met.drop("size"), sizes, "key", LINES_PER_BLOCK).select("block", "node").join(facts, "node")
+    blocks = in_parts(met.drop("size"), sizes, "key", LINES_PER_BLOCK).select("block", "key", "node").join(facts, "node")
 
-    nearest = candidates(blocks.withColumn("open", F.lit(True)), edits, nearest=True)
-    nearest = materialize(
-        nearest.groupBy("later").agg(F.min(F.struct("difference", "earlier")).alias("x")).select("later", "x.earlier"), "nearest-lines"
-    )
+    nearest = nearest_candidates(blocks, edits).groupBy("later").agg(F.min(F.struct("difference", "earlier")).alias("x"))
+    nearest = materialize(nearest.select("later", "x.earlier"), "nearest-lines")
     found = materialize(verified(nearest, texts, edits), "near-copies")
     still_open = nearest.join(found.withColumnRenamed("line_hash", "later"), "later", "left_anti").select(F.col("later").alias("node"))
     still_open = materialize(still_open.withColumn("open", F.lit(True)), "open-lines")
+    keys = met.groupBy("node").agg(F.collect_list("key").alias("keys"))
     marked = blocks.join(small_side(still_open), "node", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    others = candidates(marked, edits, nearest=False).select("later", "earlier").distinct()
-    rest = others.join(nearest, ["later", "earlier"], "left_anti")
-    return found.unionByName(verified(rest, texts, edits))
+    return found.unionByName(verified_in_blocks(marked.join(keys, "node"), texts, edits))
 
 
 def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
