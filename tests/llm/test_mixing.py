@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from biasfit.llm.mixing import LEVELS, mix
+from biasfit.llm.mixing import LEVELS, count_words, first_words, mix
 from tests.llm.odd import no_documents, odd_documents
 
 WEIGHTS = {"lang": {"en": 2.0, "de": 0.5}, "source": {"b": 3.0}}
@@ -42,11 +42,27 @@ def test_budgets_of_all_leaves(spark, share, epochs):
     for lang, budget in by_lang.items():
         own = {s: (WEIGHTS["source"].get(s, 1), n * epochs) for (k, s), n in leaves.items() if k == lang}
         for source, want in fill(budget, own).items():
-            assert want - 9 <= got.get((lang, source), 0) <= want + 1e-6
+            assert want - 1 < got.get((lang, source), 0) <= want + 1e-6
+    assert mixed.where(count_words(F.col("row.text")) != F.col("tokens")).count() == 0
     times = mixed.groupBy("row.doc_id", "epoch").count()
     assert times.where("count > 1").count() == 0 and times.agg(F.max("epoch")).first()[0] < epochs
 
 
+def test_first_words(spark):
+    rows = [("  a b\n\nc  d ", 0, ""), ("  a b\n\nc  d ", 3, "  a b\n\nc"), ("a b", 1, "a"), ("a b", 2, "a b"), ("a b \t", 5, "a b"), ("é", 1, "é")]
+    found = spark.createDataFrame(rows, "text string, n int, want string").select(first_words(F.col("text"), F.col("n")).alias("got"), "want")
+    assert [r for r in found.collect() if r.got != r.want] == []
+
+
+def test_every_document_once_before_any_is_repeated(spark):
+    rows = [(i, f"some text {i}", "en", "small" if i < 4 else "large") for i in range(44)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mix(docs, budget_share=1.5, whole_first=True)
+    assert mixed.where("epoch = 0").select("row.doc_id").distinct().count() == 44
+    tokens = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
+    assert tokens == {"small": 12 + 33, "large": 120 + 33}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     chosen = mix(docs, budget_share=1.0, max_epochs=1).select("row.*")
