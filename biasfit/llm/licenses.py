@@ -2,8 +2,8 @@
 
 A template is compiled into an automaton over words. Its mandatory wording has
 to match word for word; parts between ``<<beginOptional>>`` and
-``<<endOptional>>`` may be missing, and ``<<var>>`` stands for any few words,
-such as the name of a copyright holder.
+``<<endOptional>>`` may be missing, and ``<<var>>`` stands for any number of words,
+such as the names of copyright holders, whatever pattern the markup gives for them.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var)[^>]*>>")
-# Words that one replaceable part may take.
-MAX_REPLACED_WORDS = 30
 
 PHRASES = {
     "under the mit license": "mit",
@@ -40,6 +38,11 @@ copyright notice, this list of conditions and the following disclaimer. <<beginO
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
+GPL_NOTICE = """
+is free software: you can redistribute it and/or modify it under the
+terms of the GNU General Public License as published by the Free Software Foundation, either
+version VERSION of the License, or (at your option) any later version.
+"""
 TEMPLATES = [
     ("mit", NOTICE + "the mit license"),
     ("apache-2", NOTICE + "the apache license version 2 <<beginOptional>>0<<endOptional>>"),
@@ -64,6 +67,24 @@ substantial portions of the Software.
         """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
+""",
+    ),
+    (
+        "apache-2",
+        """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at <<var;name="address">> Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY
+KIND, either express or implied.
+""",
+    ),
+    ("gpl-2", GPL_NOTICE.replace("VERSION", "2")),
+    ("gpl-3", GPL_NOTICE.replace("VERSION", "3")),
+    (
+        "mpl-2",
+        """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at
 """,
     ),
     ("bsd-2", BSD_CONDITIONS + WARRANTY),
@@ -87,10 +108,12 @@ class Template:
 
     def __init__(self, label: str, text: str):
         self.label = label
-        # The word that leads out of each state; None stands for any word.
+        # The word that leads out of each state; none does where a replaceable part is.
         self.step: list[bytes | None] = []
         # States reached from a state without reading a word.
         self.skip: dict[int, list[int]] = {}
+        # States in which any word can be read without leaving them.
+        self.stay: set[int] = set()
         opened: list[int] = []
         runs: list[list[bytes]] = [[]]
         at = 0
@@ -108,46 +131,52 @@ class Template:
             elif mark[1] == "endOptional":
                 self.skip.setdefault(opened.pop(), []).append(len(self.step))
             else:
-                end = len(self.step) + MAX_REPLACED_WORDS
-                for state in range(len(self.step), end):
-                    self.skip.setdefault(state, []).append(end)
-                self.step += [None] * MAX_REPLACED_WORDS
+                self.stay.add(len(self.step))
+                self.skip.setdefault(len(self.step), []).append(len(self.step) + 1)
+                self.step.append(None)
         self.accept = len(self.step)
+        # A replaceable part at the very end has nothing to end it.
+        self.stay.discard(self.accept - 1)
         # The longest run of mandatory words; a text without it can't match.
         self.anchor = b" " + b" ".join(max(runs, key=lambda r: len(b" ".join(r)))) + b" "
 
-    def reach(self, states: set[int]) -> set[int]:
-        todo = list(states)
-        while todo:
-            for state in self.skip.get(todo.pop(), ()):
-                if state not in states:
-                    states.add(state)
-                    todo.append(state)
-        return states
-
-    def longest(self, words: list[bytes], start: int) -> int:
-        """Where the longest match from word ``start`` ends; ``start`` itself if there is none."""
-        states, end = self.reach({0}), start
-        for i in range(start, len(words)):
-            states = self.reach({s + 1 for s in states if s < self.accept and self.step[s] in (None, words[i])})
-            if not states:
-                break
+    def enter(self, states: dict[int, int], state: int, start: int) -> None:
+        """Notes that a match that began at word ``start`` is in ``state``, or in those reached from it for free.
+
+        Of several, the longest counts; only a replaceable part begins as late as it can.
+        """
+        known = states.get(state)
+        if known is None or (start > known if state in self.stay else start < known):
+            states[state] = start
+            for free in self.skip.get(state, ()):
+                self.enter(states, free, start)
+
+    def matches(self, words: list[bytes], joined: bytes) -> list[tuple[int, int]]:
+        """Spans of words, none within another. ``joined`` holds the words between single spaces.
+
+        All matches are followed at once, in a single pass over the words.
+        """
+        if self.anchor not in joined:
+            return []
+        ends: dict[int, int] = {}
+        states: dict[int, int] = {}
+        for i, word in enumerate(words):
+            self.enter(states, 0, i)
+            after: dict[int, int] = {}
+            for state, start in states.items():
+                if state in self.stay:
+                    self.enter(after, state, start)
+                if state < self.accept and self.step[state] == word:
+                    self.enter(after, state + 1, start)
+            states = after
             if self.accept in states:
-                end = i + 1
-        return end
-
-    def matches(self, words: list[bytes], joined: bytes) -> Iterator[tuple[int, int]]:
-        """Spans of words, none within another. ``joined`` holds the words between single spaces."""
-        done = 0
-        for anchor in places(joined, self.anchor):
-            if anchor < done:
-                continue
-            for start in range(max(done, anchor - len(self.step)), anchor + 1):
-                end = self.longest(words, start)
-                if end > anchor:
-                    yield start, end
-                    done = end
-                    break
+                ends[states[self.accept]] = i + 1
+        found, done = [], 0
+        for start, end in sorted(ends.items()):
+            if start >= done:
+                found.append((start, end))
+                done = end
+        return found
 
 
 def places(joined: bytes, phrase: bytes) -> list[int]:
@@ -166,6 +195,7 @@ def scan(
 ) -> DataFrame:
     """Licences in every row of ``docs(doc_id, text)``; null text counts as empty.
 
+    Repeated rows are scanned alike, no rows give none, and other columns are ignored.
     Returns n_words; for ``phrases``: n_base (places), first_word and last_word
     (where the first and the last of them begin, null if none) and base_labels;
     with the templates: labels, and score, the share of the words that lie in
