@@ -88,8 +88,8 @@ def ingest_archives(spark: SparkSession, folder: str, output: str | None = None)
     """Whole archive intake: typed ratings with titles from their own archive.
 
     Each archive is unzipped once; the lines are written and read back, then
-    parsed and joined in Spark. Writes ``ratings``, ``quarantine`` (invalid ratings
-    lines) and ``unreadable`` below the new folder ``output``, or a scratch folder.
+    parsed and joined in Spark. Writes ``ratings``, ``films`` (each archive's own
+    catalog), ``quarantine`` (invalid ratings lines) and ``unreadable`` below the new folder ``output``, or a scratch folder.
     """
     output = output or scratch_path(spark, "archive-intake")
     scanned = materialize(zips.scan_members(_archives(spark, folder), ("ratings.dat", "movies.dat")), "zip_lines")
@@ -97,6 +97,7 @@ def ingest_archives(spark: SparkSession, folder: str, output: str | None = None)
     base = F.element_at(F.split(F.col("member"), "/"), -1)
     parsed = zips.parse_archive_ratings(lines.where(base == "ratings.dat"))
     catalog = zips.archive_catalog(lines.where(base == "movies.dat"))
+    catalog = materialize(catalog, "films", os.path.join(output, "films"))
     valid = parsed.where(F.col("problem").isNull())
     result = valid.join(catalog, ["archive_id", "item_id"], "left").select(*ARCHIVE_COLUMNS)
     invalid = parsed.where(F.col("problem").isNotNull()).select("archive_id", "member", "line_no", "line", "problem")
