@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from heapq import nsmallest
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,51 +40,82 @@ LINES_PER_BLOCK = 2000
 # Numbers into which letters, and runs of three letters, are sorted to compare how often lines hold them.
 LETTER_CLASSES, RUN_CLASSES = 64, 1024
 NO_ID = -(1 << 63)
+# Lines whose keys are worked out together, and words whose hashes a task remembers.
+LINES_AT_ONCE, REMEMBERED_WORDS = 1000, 300_000
 
 
-def segment_keys(line: str, edits: int) -> Iterator[tuple[int, bool]]:
-    """``key, is_segment`` for the line's own segments and the substrings that it looks up."""
-    parts = edits + 1
+@cache
+def segment_places(length: int, edits: int) -> list[tuple[int, int, int, bool]]:
+    """``start, end, seed, is_segment`` for a line's own segments and the substrings that it looks up.
+
+    ``seed`` tells the length of the line and the segment that the piece stands for.
+    """
+    parts, places = edits + 1, []
     for shorter in range(parts):
-        length = len(line) - shorter
-        base, longer = divmod(length, parts)
+        base, longer = divmod(length - shorter, parts)
         for i in range(parts):
             # The last ``longer`` segments have one character more.
             size, start = base + (i >= parts - longer), i * base + max(0, i - (parts - longer))
             # A segment can move by the edits before it, and by those that must come after it.
             for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                piece = line[start + move : start + move + size]
-                yield hash_of(f"{length} {i} {piece}"), shorter == 0 and move == 0
-
-
-def word_keys(line: str) -> list[int]:
-    """The least hashes of the line's runs of three words."""
-    words = line.split(" ")
-    return nsmallest(HASHES_PER_LINE, {hash_of(" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))})
-
-
-def hash_of(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+                at = start + move
+                places.append((at, at + size, (length - shorter) * parts + i, shorter == 0 and move == 0))
+    return places
+
+
+class WordHashes(dict):
+    """The hash of each word, worked out once."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+
+def least_word_keys(lines: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """``line, key``: the least hashes of each line's runs of three words. ``line`` is an index."""
+    if not lines:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+    # Two zeros after each line keep its runs apart from the next one's; they count in lines of fewer than three words.
+    words = [[hashes[word] for word in line.split(" ")] for line in lines]
+    sizes = np.array([len(own) for own in words])
+    flat = np.array([h for own in words for h in (*own, 0, 0)], dtype=np.uint64)
+    line = np.repeat(np.arange(len(lines)), sizes + 2)
+    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes + 2) - sizes - 2, sizes + 2)
+    runs = flat.copy()
+    for by in (1, 2):
+        runs = (runs ^ runs >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+        runs[:-by] += flat[by:]
+    runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    whole = place < np.maximum(sizes - 2, 1)[line]
+    line, runs = line[whole], runs[whole]
+    order = np.lexsort((runs, line))
+    line, runs = line[order], runs[order]
+    new = np.append(True, (line[1:] != line[:-1]) | (runs[1:] != runs[:-1]))
+    line, runs = line[new], runs[new]
+    rank = np.arange(len(line)) - np.searchsorted(line, line)
+    return line[rank < HASHES_PER_LINE], runs[rank < HASHES_PER_LINE]
 
 
 def index_entries(lines: DataFrame, edits: int) -> DataFrame:
     """``key, node, is_segment``: where the lines of ``lines(line_hash, line)`` stand in the index, and what they look up there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, digest = WordHashes(), xxhash.xxh3_64_intdigest
         for batch in batches:
-            keys, nodes, is_segment = [], [], []
-            for node, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own: dict[int, bool] = {}
-                for key, indexed in segment_keys(line, edits):
-                    own[key] = own.get(key, False) or indexed
-                if len(line) >= MIN_CHARS_FOR_EDITS + (edits + 1) * CHARS_PER_EDIT:
-                    own |= dict.fromkeys(word_keys(line), True)
-                keys += own
-                is_segment += own.values()
-                nodes += [node] * len(own)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(is_segment, pa.bool_())], ["key", "node", "is_segment"]
-            )
+            for at in range(0, batch.num_rows, LINES_AT_ONCE):
+                part = batch.slice(at, LINES_AT_ONCE)
+                nodes, texts = part.column(0).to_numpy(), part.column(1).to_pylist()
+                pieces = [(line, segment_places(len(line), edits)) for line in texts]
+                keys = [digest(x[a:b].encode("utf-8", "surrogatepass"), seed) for x, places in pieces for a, b, seed, _ in places]
+                indexed = [is_segment for _, places in pieces for _, _, _, is_segment in places]
+                longer = [i for i, x in enumerate(texts) if len(x) >= MIN_CHARS_FOR_EDITS + (edits + 1) * CHARS_PER_EDIT]
+                line, by_words = least_word_keys([texts[i] for i in longer], hashes)
+                all_keys = np.concatenate((np.array(keys, dtype=np.uint64), by_words)).view(np.int64)
+                owners = np.concatenate((np.repeat(nodes, [len(places) for _, places in pieces]), nodes[np.array(longer, dtype=np.int64)[line]]))
+                flags = np.concatenate((np.array(indexed, dtype=bool), np.ones(len(line), dtype=bool)))
+                yield pa.RecordBatch.from_arrays([pa.array(all_keys), pa.array(owners), pa.array(flags)], ["key", "node", "is_segment"])
 
     return lines.select("line_hash", "line").mapInArrow(run, "key bigint, node bigint, is_segment boolean")
 
