@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from biasfit.functions.grid import Grid
 from biasfit.functions.sqltext import double_sql
-from biasfit.workspace import broadcast_if_small, materialize
+from biasfit.workspace import broadcast_if_small, materialize, materialize_by
 
 STAGES = ("item", "user", "genres", "week")
 KEY_OF = {"item": "item_id", "user": "user_id", "genres": "genres", "week": "week"}
@@ -61,9 +61,9 @@ class SweepFit:
     ``items`` has ``item_id, sum_r, n`` (``bi`` slots are computed on the fly
     with :meth:`bi`); the other tables have ``<key>, n, <effect>`` where the
     effect is ``array<double>``. ``users`` is a plan, not a written table: users
-    are many, and an array for each would outweigh their ratings. Whoever reads
-    it shuffles ratings by user and works the slots out where they arrive; of
-    those, only the slots that are asked for.
+    are many, and an array for each would outweigh their ratings. It reads the
+    ratings that the fit has written by user, so no reader shuffles them again,
+    and works out only the slots that are asked for.
     """
 
     grid: Grid
@@ -115,7 +115,7 @@ def fit_sweep(
 
     ``train`` needs ``user_id, item_id, rating`` and, for later stages,
     ``genres`` and ``week``. Null ratings must have been rejected. Null
-    ``genres`` is a key of its own.
+    ``genres`` and a null ``week`` are keys of their own.
     """
     if genre_user not in ("unshrunk", "shrunk"):
         raise ValueError("genre_user must be 'unshrunk' or 'shrunk'")
@@ -137,16 +137,20 @@ def fit_sweep(
     bi = [item_effect_sql(mu, lam) for lam in lams]
     base = [F.sum("rating").alias("_sr"), F.count(F.lit(1)).alias("_n")]
 
-    # User stage: Σ bi(λ) over each user's rows. The rows are dealt out by user
-    # before they are summed, so what is shuffled has no slots.
-    by_user = (
-        train.select("user_id", "item_id", "rating")
+    # User stage: Σ bi(λ) over each user's rows. The rows are written by user
+    # before they are summed, so what is shuffled has no slots, and everything
+    # that needs the user effect reads them from there: this is the only shuffle
+    # of all ratings by user, scoring included.
+    later_keys = [KEY_OF[stage] for stage in STAGES[2:stages]]
+    user_rows = materialize_by(
+        train.select("user_id", "item_id", "rating", *later_keys)
         .join(items_b, "item_id")
-        .select("user_id", "rating", "sum_r", "n")
-        .repartition("user_id")
-        .groupBy("user_id")
-        .agg(*base, *_sums(bi, "_t"))
+        .select("user_id", "rating", "sum_r", "n", *later_keys),
+        "ratings-by-user",
+        "user_id",
+        rows,
     )
+    by_user = user_rows.groupBy("user_id").agg(*base, *_sums(bi, "_t"))
     fit.users = by_user.select("user_id", F.col("_n").alias("n"), _shrink(lams, mu, [f"_t{k}" for k in range(size)], "bu"))
     if stages < 3:
         return fit
@@ -162,7 +166,7 @@ def fit_sweep(
         .groupBy("genres")
         .agg(*pair_base, *_sums([f"_c * {b}" for b in bi], "_t"))
     )
-    genre_users = train.groupBy("genres", "user_id").agg(F.count(F.lit(1)).alias("_c"))
+    genre_users = user_rows.groupBy("genres", "user_id").agg(F.count(F.lit(1)).alias("_c"))
     if genre_user == "unshrunk":
         plain = fit.users.select("user_id", F.col("bu")[zero].alias("_bu0"))
         user_part = genre_users.join(plain, "user_id").groupBy("genres").agg(F.expr("sum(_c * _bu0) AS _u0"))
@@ -194,13 +198,13 @@ def fit_sweep(
         *pair_base, *_sums([f"_c * ({bi[k]} + bg[{k}])" for k in range(size)], "_t")
     )
     week_users = (
-        train.groupBy("week", "user_id")
+        user_rows.groupBy("week", "user_id")
         .agg(F.count(F.lit(1)).alias("_c"))
         .join(fit.users, "user_id")
         .groupBy("week")
         .agg(*_sums([f"_c * bu[{k}]" for k in range(size)], "_u"))
     )
-    joined = by_week.join(week_users, "week", "left")
+    joined = by_week.join(week_users, by_week["week"].eqNullSafe(week_users["week"]), "left").drop(week_users["week"])
     earlier = [f"_t{k} + coalesce(_u{k}, 0D)" for k in range(size)]
     fit.weeks = materialize(joined.select("week", F.col("_n").alias("n"), _shrink(lams, mu, earlier, "bw")), "weeks")
     return fit

@@ -13,8 +13,6 @@ inside each task before a shuffle of ``tasks × slots`` rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def attach_effects(frame: DataFrame, fit: SweepFit, stages: int = 4, slot: int |
         out = out.join(g, out["genres"].eqNullSafe(g["_g"]), "left").drop("_g")
     if stages >= 4:
         w = broadcast_if_small(fit.weeks.select(F.col("week").alias("_w"), slots("bw")))
-        out = out.join(w, out["week"] == w["_w"], "left").drop("_w")
+        out = out.join(w, out["week"].eqNullSafe(w["_w"]), "left").drop("_w")
     return out
 
 
@@ -94,18 +92,19 @@ def slot_errors(
         aggs.append(F.expr(f"count(CASE WHEN {pred} IS NULL THEN 1 END) AS _unscored{i}"))
         aggs.append(F.expr(f"sum(({pred} - {label}) * ({pred} - {label})) AS _sse{i}"))
     totals = paired.groupBy("_k", "_lam").agg(*aggs)
-    parts = [
-        totals.select(
+    # All models come out of one row, so the rows are scored once, not once a model.
+    errors = [
+        F.struct(
             F.lit(model).alias(name),
-            F.col("_k").cast("int").alias("k"),
-            F.col("_lam").alias("lambda"),
             F.expr(f"CASE WHEN _unscored{i} = 0 AND _rows > 0 THEN sqrt(_sse{i} / _rows) END").alias("rmse"),
             (F.col("_rows") - F.col(f"_unscored{i}")).alias("scored"),
             F.col(f"_unscored{i}").alias("unscored"),
         )
         for i, model in enumerate(predictions)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return totals.select("_k", "_lam", F.inline(F.array(*errors))).select(
+        name, F.col("_k").cast("int").alias("k"), F.col("_lam").alias("lambda"), "rmse", "scored", "unscored"
+    )
 
 
 def grid_errors(

@@ -7,6 +7,10 @@ scans of them get column pruning and predicate pushdown, which an RDD
 checkpoint would not give. When the setting is absent in a local session, a
 fresh folder under the system temporary directory is used and recorded as the
 session's checkpoint directory; on a cluster the setting is required.
+
+Results may be read from these tables long after a query function returned, so
+nothing removes them by itself. ``with temporary_tables(spark):`` removes
+those written inside the block when it ends.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +34,12 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 PARQUET_EXPANSION = 5
 # An input with fewer bytes for each core than this is dealt out evenly.
 SMALL_PARTITION_BYTES = 8 * 1024 * 1024
+# Rows of a bucketed table that one task reads, until Spark's limit on buckets is reached.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 100_000
+
+# Scratch folders and catalog entries made by the open blocks of ``temporary_tables``, innermost last.
+_open_blocks: list[tuple[list[str], list[str]]] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,7 +58,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name for one intermediate table of this run."""
-    return f"{checkpoint_root(spark)}/biasfit/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/biasfit/{name}-{uuid.uuid4().hex[:12]}"
+    if _open_blocks:
+        _open_blocks[-1][0].append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables that are written inside the block when it ends.
+
+    Read or write out all results before that. Tables written to a folder
+    that the caller named stay. Blocks may be nested; threads must not share one.
+    """
+    paths: list[str] = []
+    tables: list[str] = []
+    _open_blocks.append((paths, tables))
+    try:
+        yield
+    finally:
+        _open_blocks.pop()
+        for table in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -57,6 +93,22 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def materialize_by(df: DataFrame, name: str, key: str, rows: int) -> DataFrame:
+    """Writes ``df`` (of about ``rows`` rows) bucketed by ``key`` and reads it back.
+
+    Grouping or joining the result by ``key`` needs no further shuffle of it. The
+    number of buckets follows the rows, so a task reads about as much at any size.
+    """
+    spark = df.sparkSession
+    buckets = min(MAX_BUCKETS, max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET)))
+    path = scratch_path(spark, name)
+    table = "biasfit_" + os.path.basename(path).replace("-", "_")
+    if _open_blocks:
+        _open_blocks[-1][1].append(table)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def planned_bytes(df: DataFrame) -> int:
     """Size of ``df`` as Spark's planner estimates it: that of its files for a
     scan, from the listing the scan has already made. No job runs."""

@@ -7,10 +7,11 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from biasfit.functions.grid import Grid
 from biasfit.operators.effects import effects_long, fit_sweep
-from biasfit.operators.scoring import best_slot, grid_errors
+from biasfit.operators.scoring import attach_effects, best_slot, grid_errors
 from tests import brute
 
 GRID = Grid((0.0, 0.5, 1.0, 3.0, 10.0))
@@ -102,3 +103,34 @@ def test_best_slot_smallest_lambda_of_lowest_rmse(spark):
     )
     got = {r["stages"]: (r["k"], r["lambda"], r["rmse"]) for r in best_slot(curve, ["stages"]).collect()}
     assert got == {1: (10, 1.0, 1.0), 2: (None, None, None)}
+
+
+def test_ratings_are_not_shuffled_by_user_again(data, spark):
+    _, _, train_df, holdout_df = data
+    fit = fit_sweep(train_df, GRID, stages=4)
+    plan = fit.users._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Bucketed: true" in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        scored = attach_effects(holdout_df, fit)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the rows to be scored move to where their user's ratings are.
+    assert scored.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_all_models_are_scored_in_one_pass(data):
+    _, _, train_df, holdout_df = data
+    fit = fit_sweep(train_df, GRID, stages=4)
+    plan = grid_errors(holdout_df, fit, (1, 2, 3, 4))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
+
+
+def test_a_missing_week_is_a_week_of_its_own(data, spark):
+    train, holdout, _, _ = data
+    train_df = spark.createDataFrame(train, COLUMNS).withColumn("week", F.when(F.col("week") != dt.date(2010, 1, 4), F.col("week")))
+    holdout_df = spark.createDataFrame(holdout, COLUMNS).withColumn("week", F.when(F.col("week") != dt.date(2010, 1, 4), F.col("week")))
+    fit = fit_sweep(train_df, GRID, stages=4)
+    for r in grid_errors(holdout_df, fit, (4,), len(GRID)).collect():
+        assert r["unscored"] == 0
+        assert r["rmse"] == pytest.approx(brute.rmse(train, holdout, GRID.lambdas[r["k"]], 4), abs=1e-9)
