@@ -135,6 +135,24 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[t
             yield first, first + by
 
 
+def whole_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches in order of ``key``, cut anew so that the rows of a key are never divided."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch["key"].iloc[-1]
+        start = int(batch["key"].searchsorted(last))
+        if held and (start or held[-1]["key"].iloc[-1] != last):
+            yield pd.concat([*held, batch.iloc[:start]], ignore_index=True)
+            held = []
+        elif start:
+            yield batch.iloc[:start]
+        held.append(batch.iloc[start:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def links(prints: DataFrame, radius: int) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints within ``radius`` bits that connect all such pairs.
 
@@ -143,6 +161,7 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     however many documents there are. Of the pairs
     found among fingerprints that share a key, only those that connect new ones
     are returned, so the result grows with the fingerprints and not with the pairs.
+    A task holds a batch of rows and the rest of its last key at a time.
     """
     masks = agreeing_blocks(radius)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -152,33 +171,31 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     )
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
-        if not rows:
-            return
-        table = pd.concat(rows, ignore_index=True)
-        table = table[table.duplicated("key", keep=False)].sort_values("key", kind="stable")
-        keys, prints = table["key"].to_numpy(), table["fingerprint"].to_numpy()
-        root = np.arange(len(keys))
-
-        def find(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        kept: list[tuple[int, int]] = []
-        for first, second in close_pairs(keys, prints.view(np.uint64), radius):
-            new = root[first] != root[second]
-            for i, j in zip(first[new].tolist(), second[new].tolist()):
-                a, b = find(i), find(j)
-                if a != b:
-                    root[b] = a
-                    kept.append((i, j))
-        if kept:
-            pairs = np.array(kept)
-            yield pd.DataFrame({"a": prints[pairs[:, 0]], "b": prints[pairs[:, 1]]})
-
-    return keyed.repartition("key").mapInPandas(connect, "a bigint, b bigint").distinct()
+        for table in whole_keys(batches):
+            table = table[table.duplicated("key", keep=False)]
+            keys, prints = table["key"].to_numpy(), table["fingerprint"].to_numpy()
+            root = np.arange(len(keys))
+
+            def find(i: int) -> int:
+                while root[i] != i:
+                    root[i] = root[root[i]]
+                    i = root[i]
+                return i
+
+            kept: list[tuple[int, int]] = []
+            for first, second in close_pairs(keys, prints.view(np.uint64), radius):
+                new = root[first] != root[second]
+                for i, j in zip(first[new].tolist(), second[new].tolist()):
+                    a, b = find(i), find(j)
+                    if a != b:
+                        root[b] = a
+                        kept.append((i, j))
+            if kept:
+                pairs = np.array(kept)
+                yield pd.DataFrame({"a": prints[pairs[:, 0]], "b": prints[pairs[:, 1]]})
+
+    in_order = keyed.repartition("key").sortWithinPartitions("key")
+    return in_order.mapInPandas(connect, "a bigint, b bigint").distinct()
 
 
 def grouped(docs: DataFrame, words_per_shingle: int, radius: int) -> DataFrame:

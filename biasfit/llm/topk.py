@@ -21,11 +21,27 @@ from biasfit.workspace import materialize
 ROWS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 2048
 # Shares of each list that have been read after each stretch.
-STRETCHES = (0.3, 0.5, 0.7)
+STRETCHES = (0.7, 0.8, 0.9, 0.95)
 # A query stops reading once this share of a block's vectors, or less, is still in question.
 RIVALS_TO_RESOLVE = 0.05
 
 
+def score_bounds(
+    queries: np.ndarray, rows: np.ndarray, lists: np.ndarray, place: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest score of each query with each row, once ``depth`` entries of every list are read.
+
+    ``lists`` are the sorted components of ``rows``, ``place`` is where each component stands in its list.
+    """
+    n = len(rows)
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    # Positive weights read a list from its top, negative ones from its bottom.
+    from_top, from_bottom = place >= n - depth, place < depth
+    lower = up @ np.where(from_top, rows, lists[0]).T + down @ np.where(from_bottom, rows, lists[-1]).T
+    upper = up @ np.where(from_top, rows, lists[n - depth]).T + down @ np.where(from_bottom, rows, lists[depth - 1]).T
+    return lower, upper
+
+
 def best_of_block(
     queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,7 +50,6 @@ def best_of_block(
     ``rows`` must be in order of their ids, so that ties go to the smaller one.
     """
     n = len(rows)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     order = np.argsort(rows, axis=0, kind="stable")
     place = np.empty_like(order)
     np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
@@ -55,12 +70,7 @@ def best_of_block(
 
     still_open = np.arange(len(queries))
     for share in STRETCHES if n > 16 * k else ():
-        depth = int(n * share)
-        # Positive weights read a list from its top, negative ones from its bottom.
-        from_top, from_bottom = place >= n - depth, place < depth
-        a, b = up[still_open], down[still_open]
-        lower = a @ np.where(from_top, rows, lists[0]).T + b @ np.where(from_bottom, rows, lists[-1]).T
-        upper = a @ np.where(from_top, rows, lists[n - depth]).T + b @ np.where(from_bottom, rows, lists[depth - 1]).T
+        lower, upper = score_bounds(queries[still_open], rows, lists, place, int(n * share))
         own = row_ids == query_ids[still_open][:, None]
         lower[own] = upper[own] = -np.inf
         kth = np.partition(lower, n - k, axis=1)[:, n - k]
@@ -98,7 +108,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -
     non-finite component take no part. Rows with a query's own id, or with
     another number of components, are not compared with it. An id that repeats
     is one query (with its least vector), while each of its rows can be found. Fewer than ``k`` others give all of them.
-    Returns query_id, rank (from 1), vec_id, score; ties go to the smaller id.
+    Returns query_id, rank (from 1), vec_id, score; ties go to the smaller id. Other columns are
+    ignored, whatever their names; an empty table gives no rows.
     """
     stored = materialize(scaled_vectors(vectors, scale), "vectors")
     queries = stored.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pandas as pd
+import pytest
 import xxhash
 
 from biasfit.llm.components import smallest_reachable
-from biasfit.llm.simhash import agreeing_blocks, close_pairs, fingerprint, keep_one_of_each, links, near_duplicates
+from biasfit.llm.simhash import agreeing_blocks, close_pairs, fingerprint, keep_one_of_each, links, near_duplicates, whole_keys
 from tests.llm.odd import no_documents, odd_documents
 
 
@@ -35,6 +39,38 @@ def test_links_connect_all_near_fingerprints(spark):
     assert roots == dict.fromkeys(chain, 0)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 50])
+def test_no_key_is_divided(size):
+    table = pd.DataFrame({"key": [1, 1, 1, 1, 2, 3, 3, 4, 5, 5, 5], "fingerprint": range(11)})
+    batches = [table.iloc[i : i + size] for i in range(0, len(table), size)]
+    cut = list(whole_keys(iter([table.iloc[:0], *batches])))
+    assert pd.concat(cut, ignore_index=True).equals(table)
+    assert sum(t["key"].nunique() for t in cut) == 5
+
+
+def test_components_equal_those_of_all_pairs(spark):
+    rnd = random.Random(4)
+    texts = []
+    for _ in range(25):
+        words = [str(rnd.randint(0, 10**6)) for _ in range(150)]
+        for _ in range(8):  # each copy changes one more word
+            texts.append(" ".join(words))
+            words[rnd.randrange(150)] = "changed"
+    prints = [fingerprint(t, 3) for t in texts]
+    own = list(range(len(texts)))
+    near = [(i, j) for i in own for j in own if i < j and (prints[i] ^ prints[j]).bit_count() <= 2]
+    for _ in texts:
+        for i, j in near:
+            own[i] = own[j] = min(own[i], own[j])
+    assert 25 < len(set(own)) < len(set(prints))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    try:
+        rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(own))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = near_duplicates(docs).collect()

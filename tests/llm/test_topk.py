@@ -27,6 +27,27 @@ def test_bounds_do_not_change_the_result():
     assert found == sorted((a, -s, b) for a, _, b, s in direct(rows, ids, ids < 60, 5))
 
 
+def test_bounds_hold_and_leave_few_rivals():
+    rng = np.random.default_rng(3)
+    rows = np.floor(100 * rng.normal(size=(2000, 64)))
+    queries, n, k = rows[:40], len(rows), 5
+    place = rows.argsort(axis=0).argsort(axis=0)
+    lists, scores = np.sort(rows, axis=0), queries @ rows.T
+    for share in topk.STRETCHES:
+        lower, upper = topk.score_bounds(queries, rows, lists, place, int(n * share))
+        assert (lower <= scores).all() and (scores <= upper).all()
+    rivals = upper >= np.partition(lower, n - k, axis=1)[:, [n - k]]
+    assert (rivals.mean(axis=1) <= topk.RIVALS_TO_RESOLVE).all()
+
+
+def test_repeated_ids_and_other_columns(spark):
+    rows = [(0, [1.0, 0.0], 7, "a"), (0, [2.0, 0.0], 7, "b"), (1, [3.0, 1.0], 7, "c"), (1, [3.0, 1.0], 7, "c"), (2, [-1.0, 5.0], 7, "d")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score long, vector string")
+    found = topk.search(table, F.col("vec_id") == 0, k=5, scale=1).collect()
+    # The query is the least vector of its id, and both rows of id 1 are found.
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 2, -1)]
+
+
 def test_search_over_blocks_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 50)
     monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 8)
