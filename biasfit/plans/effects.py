@@ -228,7 +228,7 @@ GRID_EFFECTS_SQL = PLAIN_EFFECTS_SQL + """
          LEFT JOIN users_k uk ON uk.user_id = h.user_id AND uk.k = g.k
          LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM h.genres AND gk.k = g.k
          LEFT JOIN genres_k_shrunk gs ON gs.genres IS NOT DISTINCT FROM h.genres AND gs.k = g.k
-         LEFT JOIN weeks_k wk ON wk.week = h.week AND wk.k = g.k
+         LEFT JOIN weeks_k wk ON wk.week IS NOT DISTINCT FROM h.week AND wk.k = g.k
 ), curves AS (
     SELECT name, k, lam, CASE WHEN count(*) FILTER (WHERE p IS NULL) = 0 AND count(*) > 0
                               THEN sqrt(avg((p - rating) * (p - rating))) END AS rmse,
@@ -274,7 +274,7 @@ FROM holdout h CROSS JOIN chosen c CROSS JOIN mu
      LEFT JOIN items_k ik ON ik.item_id = h.item_id AND ik.k = c.k
      LEFT JOIN users_k uk ON uk.user_id = h.user_id AND uk.k = c.k
      LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM h.genres AND gk.k = c.k
-     LEFT JOIN weeks_k wk ON wk.week = h.week AND wk.k = c.k
+     LEFT JOIN weeks_k wk ON wk.week IS NOT DISTINCT FROM h.week AND wk.k = c.k
 """
 
 FINAL_MODEL_SQL = GRID_EFFECTS_SQL + CHOSEN_SLOT_CTE + """
@@ -291,5 +291,5 @@ SELECT 'genres', NULL, NULL, g.genres, NULL, c.lam, gk.bg
 FROM genres g CROSS JOIN chosen c LEFT JOIN genres_k gk ON gk.genres IS NOT DISTINCT FROM g.genres AND gk.k = c.k
 UNION ALL
 SELECT 'week', NULL, NULL, NULL, w.week, c.lam, wk.bw
-FROM weeks w CROSS JOIN chosen c LEFT JOIN weeks_k wk ON wk.week = w.week AND wk.k = c.k
+FROM weeks w CROSS JOIN chosen c LEFT JOIN weeks_k wk ON wk.week IS NOT DISTINCT FROM w.week AND wk.k = c.k
 """
