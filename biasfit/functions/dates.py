@@ -54,3 +54,10 @@ def week_of_date(d: Column | str) -> Column:
 def week_of_local_timestamp(ts: Column | str) -> Column:
     """Review week of a timestamp without time zone that holds UTC wall time."""
     return week_of_date(F.to_date(_col(ts)))
+
+
+def epoch_second_from(ts: Column | str) -> Column:
+    """The first whole epoch second that is not before a timestamp without time zone, read as UTC."""
+    ts = _col(ts)
+    second = F.ceil(F.extract(F.lit("SECOND"), ts)).cast("bigint")
+    return F.unix_date(F.to_date(ts)).cast("bigint") * SECONDS_PER_DAY + F.hour(ts) * 3600 + F.minute(ts) * 60 + second

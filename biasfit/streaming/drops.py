@@ -29,6 +29,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from biasfit.functions.dates import week_of_epoch
@@ -86,6 +87,23 @@ class DropIntake:
         reg = self.spark.read.parquet(path)
         return reg.where(F.col("batch") < batch_id).select("file_name", "first_arrival")
 
+    def arriving(self, batch_id: int) -> DataFrame:
+        """Lines that are new in a batch or have turned out to arrive earlier, with ``arrived_at`` and
+        ``was``, when they seemed to arrive before (null for new ones)."""
+        now = self.spark.read.parquet(f"{self.path('registry')}/batch={batch_id}")
+        new = self.spark.read.parquet(f"{self.path('lines')}/batch={batch_id}").drop("arrived_at")
+        known = self._registry_before(batch_id)
+        if known is None:
+            return new.join(now.withColumnRenamed("first_arrival", "arrived_at"), "file_name").withColumn(
+                "was", F.lit(None).cast("timestamp_ntz")
+            )
+        known = known.groupBy("file_name").agg(F.min("first_arrival").alias("was"))
+        files = now.join(known, "file_name", "left").select("file_name", F.least("first_arrival", "was").alias("arrived_at"), "was")
+        moved = self.spark.read.parquet(self.path("lines")).where(F.col("batch") < batch_id).drop("batch", "arrived_at")
+        return new.join(files.withColumn("was", F.lit(None).cast("timestamp_ntz")), "file_name").unionByName(
+            moved.join(files.where("arrived_at < was"), "file_name")
+        )
+
     def _batches(self, path: str) -> list[int]:
         jvm = self.spark._jvm
         hp = jvm.org.apache.hadoop.fs.Path(path)
@@ -159,14 +177,19 @@ class DropIntake:
 
     # Running the stream ----------------------------------------------------------
 
+    def read_stream(self, source_dir: str, pattern: str, schema: T.StructType) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(source_dir)
+
+    def incoming(self) -> DataFrame:
+        """The stream whose batches ``process`` takes."""
+        return self.read_stream(self.source_dir, self.pattern, DROP_SCHEMA)
+
     def start(self, trigger: dict | None = None) -> StreamingQuery:
         """Starts the stream (by default it processes what is there and stops)."""
         self.seed()
-        reader = self.spark.readStream.schema(DROP_SCHEMA).option("pathGlobFilter", self.pattern)
-        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        stream = reader.parquet(self.source_dir)
         writer = (
-            stream.writeStream.foreachBatch(self.process)
+            self.incoming().writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
         )
@@ -211,15 +234,18 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The folder and file pattern by which to stream a table, be it one file or a folder of part files."""
+    table = table_path(folder, name)
+    # The file source reads folders, so a single file is picked from its folder by name.
+    return (table, "*.parquet") if _is_folder(spark, table) else (folder, os.path.basename(table))
+
+
 def _intake(spark: SparkSession, folder: str, root: str | None, with_history: bool) -> DropIntake:
-    """An intake of the table ``rating_drops``, be it one file or a folder of part files."""
+    """An intake of the table ``rating_drops``."""
     history = read_ratings(spark, table_path(folder, "ratings")) if with_history else None
-    table = table_path(folder, "rating_drops")
-    root = root or scratch_path(spark, "drop_intake")
-    if _is_folder(spark, table):
-        return DropIntake(spark, table, root, history=history)
-    # The file source reads folders, so a single file is picked from its folder by name.
-    return DropIntake(spark, folder, root, history=history, pattern=os.path.basename(table))
+    source, pattern = stream_source(spark, folder, "rating_drops")
+    return DropIntake(spark, source, root or scratch_path(spark, "drop_intake"), history=history, pattern=pattern)
 
 
 def stream_rating_drops(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
