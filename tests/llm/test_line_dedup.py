@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from biasfit.llm.line_dedup import CHARS_PER_EDIT, MIN_CHARS_FOR_EDITS, remove_repeated_lines, within_edits
+from biasfit.llm.line_dedup import CHARS_PER_EDIT, MIN_CHARS_FOR_EDITS, met_lines, remove_repeated_lines, within_edits
 from tests.llm.odd import no_documents, odd_documents
 
 
@@ -55,6 +55,20 @@ def test_finds_near_copies_with_all_edits_allowed(spark, small_dir):
     assert len(lines) > 200 and left <= 0.1 * len(lines)
 
 
+def test_index_entries_are_shuffled_once_and_only_met_ones_stay(spark, capsys):
+    rng = random.Random(8)
+    lines = [" ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(15)) for _ in range(300)]
+    lines[1] = lines[0][:50] + "zz" + lines[0][52:]
+    rows = [(i, line) for i, line in enumerate(lines)] * 2  # repeated lines meet nothing by themselves
+    met = met_lines(spark.createDataFrame(rows, "line_hash long, line string").repartition(3), 2)
+    met.explain()
+    # One to deal the rows of this test out, one for the index.
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    found = met.collect()
+    assert {r.node for r in found} == {0, 1} and {r["size"] for r in found} == {2}
+    assert len(found) == 2 * len({r.key for r in found}) > 0
+
+
 def test_long_lines_with_replaced_words(spark):
     rng = random.Random(6)
     docs = []
