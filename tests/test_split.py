@@ -79,3 +79,17 @@ def test_prepared_laws(spark, small_dir):
     key = ["user_id", "item_id", "rating", "ts"]
     assert again.holdout.select(*key).exceptAll(holdout.select(*key)).count() == 0
     assert holdout.select(*key).exceptAll(again.holdout.select(*key)).count() == 0
+
+
+def test_preparing_sorts_no_rows_by_side(spark, small_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from biasfit.plans.prepare import prepare
+
+    def sorts_rows(writer, *columns):
+        raise AssertionError("every task would sort, and hold, all its rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts_rows)
+    prepared = prepare(spark, small_dir)
+    assert prepared.train.count() > 8 * prepared.holdout.count() > 0
+    assert {r["side"] for r in prepared.table.select("side").distinct().collect()} == {"train", "holdout"}
