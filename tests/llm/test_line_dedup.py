@@ -69,6 +69,15 @@ def test_index_entries_are_shuffled_once_and_only_met_ones_stay(spark, capsys):
     assert len(found) == 2 * len({r.key for r in found}) > 0
 
 
+def test_lines_meet_at_similar_length_and_are_known_as_the_same_company(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(30)]
+    lines = [" ".join(words[:20]), " ".join([*words[:19], "zzzzzzz"]), " ".join(words)]  # the last one shares most runs, but is too long
+    found = met_lines(spark.createDataFrame(enumerate(lines), "line_hash long, line string"), 2).collect()
+    assert {r.node for r in found} == {0, 1}
+    assert len({r.key for r in found}) > 1 == len({r.company for r in found})
+
+
 def test_long_lines_with_replaced_words(spark):
     rng = random.Random(6)
     docs = []
