@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from biasfit.operators.counts import with_week
-from biasfit.operators.joint import fit_jointly, predict_jointly
+from biasfit.operators.joint import SharedKeys, fit_jointly, predict_jointly, with_keys
 from biasfit.operators.single_genres import single_genre_effects
 from biasfit.plans.joint import holdout_predictions_joint
 
@@ -45,6 +45,15 @@ def test_equals_dense_solution(spark):
         assert r.prediction == pytest.approx(y.mean() + sum(want.get(k, 0) for k in own), abs=1e-5)
 
 
+def test_rounds_do_not_shuffle_ratings_by_user(spark, capsys):
+    rows = ratings(100)
+    keyed = with_keys(with_week(spark.createDataFrame(rows, SCHEMA))).selectExpr("rating AS left", "_item", "_user", "_genres", "_week")
+    shared = SharedKeys(keyed, len(rows))
+    shared.sums_beside_users(*shared.effects_of_rows(shared.parts.withColumn("step", shared.parts.n * 1.0), "step"), 3.0).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "hashpartitioning(_user" not in plan
+
+
 def test_default_tolerance_is_close_enough(spark, small_dir, tmp_path):
     output = str(tmp_path / "joint")
     rows = holdout_predictions_joint(spark, small_dir, output=output)
