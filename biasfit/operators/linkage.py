@@ -77,7 +77,8 @@ def link_titles(titles: DataFrame, catalog: DataFrame) -> DataFrame:
     offered = own.select("year", "own_name", "item_id", F.inline(all_grams(F.col("own_name"))).alias("gram", "own_at"))
     edits = allowed_edits(F.col("name"))
     near = (F.abs(F.col("at") - F.col("own_at")) <= edits) & (F.abs(F.length("name") - F.length("own_name")) <= edits)
-    met = sought.join(offered, ["year", "gram"]).where(near).select("year", "name", "own_name", "item_id").distinct()
+    # The segments of a catalog are many times its size, which Spark doesn't foresee: neither side may be broadcast.
+    met = sought.join(offered.hint("merge"), ["year", "gram"]).where(near).select("year", "name", "own_name", "item_id").distinct()
     measured = met.withColumn("edits", F.expr(f"levenshtein(name, own_name, cast(length(name) / {CHARS_PER_EDIT} as int))"))
     best = measured.where("edits >= 0").groupBy("year", "name").agg(F.min(F.struct("edits", "item_id")).alias("best"))
     return asked.join(best, ["year", "name"]).select("title", "best.item_id", "best.edits")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from biasfit.operators.linkage import comparable_title, link_titles
 from biasfit.plans.linkage import adopt_archive_ratings
@@ -53,6 +54,12 @@ def test_equals_comparing_all_titles(spark):
     assert {r.title: (r.edits, r.item_id) for r in rows} == want and len(rows) == len(want)
 
 
+def test_segments_are_not_broadcast(spark):
+    titles = spark.createDataFrame([(1, "Film (1999)")], "item_id long, title string")
+    plan = link_titles(titles, titles)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[year#\d+, gram#\d+\]", plan)
+
+
 def test_archives(spark, small_dir, tmp_path):
     output = str(tmp_path / "adopted")
     adopted = adopt_archive_ratings(spark, small_dir, output)
