@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import tempfile
+import time
 
 from biasfit.workspace import checkpoint_root, materialize, materialize_by, temporary_tables
 
@@ -35,3 +38,21 @@ def test_tables_are_removed_after_an_error(spark):
     except RuntimeError:
         pass
     assert written(spark) == before
+
+
+def test_what_a_write_shuffled_is_removed(spark):
+    def shuffled():
+        folder = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*"))
+
+    before = shuffled()
+    rows = spark.range(1000).groupBy("id").count()
+    assert rows.count() == 1000 and shuffled() - before, "the files of a shuffle are not where this test looks"
+    before = shuffled()
+    tables = [materialize(rows, "counts"), materialize_by(rows, "counts-by-id", "id", 1000)]
+    # The files are removed in the background.
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert [table.count() for table in tables] == [1000, 1000]
