@@ -7,7 +7,7 @@ import os
 import tempfile
 import time
 
-from biasfit.workspace import checkpoint_root, materialize, materialize_by, temporary_tables
+from biasfit.workspace import checkpoint_root, materialize, materialize_by, partitions_for, temporary_tables
 
 
 def written(spark) -> set[str]:
@@ -56,3 +56,12 @@ def test_what_a_write_shuffled_is_removed(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert [table.count() for table in tables] == [1000, 1000]
+
+
+def test_partitions_follow_the_rows(spark):
+    number = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(number)
+    for rows, expected in [(0, int(before)), (1_000_000_001, 501)]:
+        with partitions_for(spark, rows):
+            assert int(spark.conf.get(number)) == expected
+        assert spark.conf.get(number) == before
